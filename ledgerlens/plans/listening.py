@@ -117,12 +117,13 @@ class MartTarget:
 
 
 def publish_range(landed: DataFrame, content: DataFrame, target: MartTarget, staging: str,
-                  start: dt.date, end: dt.date) -> DataFrame:
+                  start: dt.date, end: dt.date, days: DataFrame | None = None) -> DataFrame:
     """Build, stage, gate and publish the marts of every date in [start, end].
 
     Each date is gated on its own: a date is published only when all three of
     its marts pass, a failing date publishes nothing and keeps its earlier
     published data, and dates outside the range are never touched.
+    ``days`` narrows the gated dates to a given set inside the range.
     Returns one row per mart and date: row_count, passed, published."""
     spark = landed.sparkSession
     scoped = landed.where((F.col(DATE) >= F.lit(start)) & (F.col(DATE) <= F.lit(end)))
@@ -131,8 +132,8 @@ def publish_range(landed: DataFrame, content: DataFrame, target: MartTarget, sta
     for name, mart in build_marts(events).items():
         path = f"{staging.rstrip('/')}/{name}"
         landing.replace_partitions(mart, path)
-        staged[name] = spark.read.parquet(path).select(*mart.columns) if _exists(spark, path) else mart.limit(0)
-    days = calendar(spark, start, end, name=DATE)
+        staged[name] = spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
+    days = days if days is not None else calendar(spark, start, end, name=DATE)
     report = quality_report(staged, days)
     ok_dates = (report.groupBy(DATE).agg(F.min(F.col("passed").cast("int")).alias("_ok"))
                 .where(F.col("_ok") == 1).select(DATE))
