@@ -89,7 +89,9 @@ def stickiness(active: DataFrame) -> DataFrame:
              .agg(F.avg("users").alias("dau_mean")))
     monthly = active.where(F.col("grain") == "month").select(F.col("period").alias("month"), "channel",
                                                              F.col("users").alias("mau"))
-    j = monthly.join(daily, ["month", "channel"], "left")
+    # The null channel is its own group, so the keys are matched null-safely.
+    cond = (monthly["month"] == daily["month"]) & monthly["channel"].eqNullSafe(daily["channel"])
+    j = monthly.join(daily, cond, "left").select(monthly["month"], monthly["channel"], "mau", "dau_mean")
     return j.select("month", "channel", "dau_mean", F.col("mau").cast("long"),
                     F.coalesce(F.try_divide(F.col("dau_mean"), F.col("mau").cast("double")), F.lit(0.0))
                     .alias("stickiness"))
@@ -114,9 +116,7 @@ def before_after(visits: DataFrame, cut: dt.date = DEFAULT_SETTINGS.cut_date) ->
 
 def new_users_weekly(profiles: DataFrame) -> DataFrame:
     """New users per first-touch week and channel, zero-filled, with the channel's share of the week."""
-    spark = profiles.sparkSession
     lo, hi = date_bounds(profiles, "week")
-    weeks = calendar(spark, lo, hi, step="7 days", name="week")
     channels = profiles.where(F.col("channel").isNotNull()).select("channel").distinct()
     grid = channels.withColumn("week", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("interval 7 days")))) \
         if lo is not None else channels.withColumn("week", F.lit(None).cast("date"))
@@ -124,7 +124,6 @@ def new_users_weekly(profiles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_users"))
     out = grid.join(counts, ["week", "channel"], "left").fillna(0, ["new_users"])
     per_week = Window.partitionBy("week")  # one row per channel in a week
-    del weeks
     return out.select("week", "channel", F.col("new_users").cast("long"),
                       F.try_divide(F.col("new_users").cast("double"),
                                    F.sum("new_users").over(per_week).cast("double")).alias("share"))
