@@ -204,8 +204,11 @@ def xyz_deseasonalized(grid: DataFrame, xyz: DataFrame, rules: Rules = DEFAULT_R
     totals = totals.select(
         "month", (F.col("_t") / F.avg("_t").over(whole)).alias("_index"),
         F.try_divide(F.stddev_pop("_t").over(whole), F.avg("_t").over(whole)).alias("shop_cv"))
+    # A month in which the product sold nothing stays 0 whatever the index (also
+    # when the whole shop sold nothing and the index is 0).
     adj = grid.join(F.broadcast(totals), "month").withColumn(
-        "_adj", F.try_divide(F.col("units").cast("double"), F.col("_index")))
+        "_adj", F.when(F.col("units") == 0, F.lit(0.0))
+        .otherwise(F.try_divide(F.col("units").cast("double"), F.col("_index"))))
     per = adj.groupBy("stock_code").agg(
         F.try_divide(F.stddev_pop("_adj"), F.avg("_adj")).alias("cv_adj"), F.max("shop_cv").alias("shop_cv"))
     return (per.join(xyz.select("stock_code", "xyz"), "stock_code")
@@ -615,12 +618,15 @@ def delisting_effect(products: DataFrame, sales: DataFrame) -> DataFrame:
         F.grouping("recommendation").alias("_all"), F.count(F.lit(1)).alias("items"), F.sum("_cents").alias("_rev"),
         F.count_if("is_new").alias("new_items"), F.count_if("seasonal").alias("seasonal_items"),
         F.count_if("is_stopped").alias("stopped_items"))
-    rec_orders = (sales.select("invoice", "stock_code").join(p.select("stock_code", "recommendation"), "stock_code")
-                  .select("invoice", "recommendation").distinct()
-                  .rollup("recommendation").agg(F.grouping("recommendation").alias("_all"),
-                                                F.count_distinct("invoice").alias("_orders")))
-    tiny = Window.partitionBy()  # one row per recommendation plus the total
-    j = per.join(rec_orders, ["recommendation", "_all"], "left")
+    lines = sales.select("invoice", "stock_code").join(p.select("stock_code", "recommendation"), "stock_code", "left")
+    reach = lines.groupBy("recommendation").agg(F.count_distinct("invoice").alias("_orders")) \
+        .where(F.col("recommendation").isNotNull())
+    all_orders = sales.agg(F.count_distinct("invoice").alias("_orders"))
+    reach = reach.select(F.col("recommendation").alias("_rec"), "_orders", F.lit(0).alias("_k")).unionByName(
+        all_orders.select(F.lit(None).cast("string").alias("_rec"), "_orders", F.lit(1).alias("_k")))
+    # One row per recommendation plus the total on both sides.
+    j = per.join(reach, per["recommendation"].eqNullSafe(reach["_rec"]) & (per["_all"] == reach["_k"]), "left")
+    tiny = Window.partitionBy()
     j = j.select("*", F.max(F.when(F.col("_all") == 1, F.col("_rev"))).over(tiny).alias("_total"),
                  F.max(F.when(F.col("_all") == 1, F.col("_orders"))).over(tiny).alias("_all_orders"))
     return j.select(
@@ -798,9 +804,11 @@ def backtest(lines: DataFrame, matches: DataFrame, norm: DataFrame, rules: Rules
              later_abc: DataFrame | None = None) -> DataFrame:
     """Rerun the rules a year earlier with only then-known cancellations,
     seasonality and companions off; show next-year revenue and class."""
-    earlier = Periods(main_start=decision, main_end=dt.date(decision.year + 1, decision.month, 1),
-                      prev_start=dt.date(decision.year - 1, decision.month, 1), cutoff=decision,
-                      holdout_end=dt.date(decision.year + 1, decision.month, 1))
+    # The decision date closes the earlier main year; only cancellations before it count.
+    earlier = Periods(main_start=dt.date(decision.year - 1, decision.month, 1), main_end=decision,
+                      prev_start=dt.date(decision.year - 2, decision.month, 1), cutoff=decision,
+                      holdout_end=dt.date(decision.year, decision.month + 1, 1) if decision.month < 12
+                      else dt.date(decision.year + 1, 1, 1))
     shift = lambda d: dt.date(d.year - 1, d.month, d.day)
     r = replace(rules, new_from=shift(rules.new_from), stopped_by=shift(rules.stopped_by),
                 use_seasonality=False, use_companions=False)

@@ -216,11 +216,8 @@ g AS (SELECT channel, t, count(*) AS n, count(*) FILTER (WHERE churned) AS churn
 r AS (SELECT channel, t, churned,
              sum(n) OVER (PARTITION BY channel ORDER BY t DESC ROWS UNBOUNDED PRECEDING) AS at_risk FROM g),
 k AS (SELECT channel, t, at_risk, churned FROM r WHERE churned > 0),
-s AS (SELECT *, exp(sum(ln(1.0 - churned / at_risk)) OVER (PARTITION BY channel ORDER BY t
-                                                             ROWS UNBOUNDED PRECEDING)) AS survival
-      FROM k WHERE churned < at_risk
-      UNION ALL
-      SELECT *, 0.0 FROM k WHERE churned >= at_risk)
+s AS (SELECT *, product(1.0 - churned / at_risk) OVER (PARTITION BY channel ORDER BY t
+                                                        ROWS UNBOUNDED PRECEDING) AS survival FROM k)
 SELECT channel, CAST(t AS INTEGER) AS t, CAST(at_risk AS BIGINT) AS at_risk, CAST(churned AS BIGINT) AS churned,
        survival,
        CAST(min(t) FILTER (WHERE survival <= 0.5) OVER (PARTITION BY channel) AS INTEGER) AS median_days
