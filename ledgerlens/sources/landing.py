@@ -36,11 +36,12 @@ def land_raw(raw: DataFrame, out: str, text_col: str = "msk_business_dt_str",
              date_col: str = "business_dt") -> LandingReport:
     """Write the dated rows partitioned by business date and report rows and days.
 
-    Rows are clustered by date before the write so each task writes few
-    files per date; the counts come from the written table (a partition
-    listing and a metadata-level count), not from a second pass over the raw log."""
+    Rows are rebalanced by date before the write: adaptive execution groups
+    each date's rows into few files and splits a large date over several
+    writers.  The counts come from the written table, not from a second pass
+    over the raw log."""
     landed = with_business_date(raw, text_col, date_col)
-    (landed.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(out))
+    (landed.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(out))
     written = raw.sparkSession.read.parquet(out)
     row = written.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(date_col).alias("days")).first()
     return LandingReport(out, int(row["rows"]), int(row["days"]))
@@ -59,8 +60,9 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType, date_col:
 
 
 def replace_partitions(df: DataFrame, target: str, date_col: str = "business_dt") -> None:
-    """Idempotent reload: overwrite only the dates present in ``df``."""
-    (df.repartition(date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Idempotent reload: overwrite only the dates present in ``df`` (rebalanced
+    by date, so one date is written by as many tasks as its size needs)."""
+    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(target))
 
 
@@ -69,16 +71,6 @@ def write_partition(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def published_dates(spark: SparkSession, target: str, date_col: str = "business_dt") -> DataFrame:
-    """Distinct dates of a published table (empty when it does not exist yet)."""
-    try:
-        return spark.read.parquet(target).select(date_col).distinct()
-    except Exception as exc:  # a fresh target has no files yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], f"{date_col} date")
-        raise
-
-
 def export_csv(df: DataFrame, path: str) -> str:
     """UTF-8 CSV with a header."""
     df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
