@@ -227,6 +227,10 @@ def line_duplicate_profile(spark, base):
     return R.line_duplicate_profile(_lines(spark, base))
 
 
+def line_time_coverage(spark, base):
+    return R.line_time_coverage(_lines(spark, base))
+
+
 def line_describe(spark, base):
     return R.line_describe(_lines(spark, base))
 

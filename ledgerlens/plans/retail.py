@@ -436,3 +436,15 @@ def rfm_scores(sales: DataFrame, as_of=DEFAULT_PERIODS.cutoff) -> DataFrame:
     return j.select("customer_id", F.col("recency_days").cast("int"), F.col("frequency").cast("long"), "monetary",
                     r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
                     F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm"))
+
+
+def line_time_coverage(lines: DataFrame) -> DataFrame:
+    """Rows, invoices and first and last timestamp per month of the raw lines, with
+    each month's share of all rows: the coverage check run before choosing the
+    analysed years."""
+    per = lines.groupBy(month_start("invoice_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("invoice").alias("invoices"),
+        F.min("invoice_date").alias("first_seen"), F.max("invoice_date").alias("last_seen"))
+    months = Window.partitionBy()  # one row per calendar month of the data
+    return per.select("month", F.col("rows").cast("long"), F.col("invoices").cast("long"), "first_seen",
+                      "last_seen", (F.col("rows") / F.sum("rows").over(months)).alias("share_of_rows"))

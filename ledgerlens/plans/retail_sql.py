@@ -303,7 +303,17 @@ SELECT customer_id, CAST(recency_days AS INTEGER) AS recency_days, CAST(frequenc
 FROM sc
 """
 
+LINE_TIME_COVERAGE_SQL = """
+WITH g AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, count(*) AS rows,
+                  count(DISTINCT invoice) AS invoices, min(invoice_date) AS first_seen, max(invoice_date) AS last_seen
+           FROM invoice_lines GROUP BY 1)
+SELECT month, CAST(rows AS BIGINT) AS rows, CAST(invoices AS BIGINT) AS invoices, first_seen, last_seen,
+       rows / sum(rows) OVER () AS share_of_rows
+FROM g
+"""
+
 SQL = {
+    "line_time_coverage": LINE_TIME_COVERAGE_SQL,
     "cancellation_matches": CANCELLATION_MATCHES_SQL,
     "cancellation_match_report": CANCELLATION_MATCH_REPORT_SQL,
     "late_cancellations": LATE_CANCELLATIONS_SQL,
