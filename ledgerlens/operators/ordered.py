@@ -7,19 +7,19 @@ one row per (range, key) segment - at most ranges + keys rows - yields the
 offsets of the earlier ranges, and those offsets are joined back.  The
 segment table is the only thing broadcast; its size is bounded by the number
 of ranges plus the number of distinct keys, so callers pass few keys (arms,
-replicates, classes), never an unbounded id.  The ranged rows are pinned
-(checkpointed to the shared folder, or persisted) so the range assignment is
-computed exactly once.
+replicates, classes), never an unbounded id.  The ranged rows are cached, so
+both branches read one range exchange: its bounds are sampled once, and a
+partition recomputed after eviction or executor loss reuses them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import materialize
 
 # Offsets are broadcast only while the segment table stays this small;
 # beyond it they are joined with a shuffle.
@@ -46,11 +46,12 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str | Column |
     nb = _buckets(df, buckets)
     key_cols = [F.col(k).asc_nulls_first() for k in keys]
     # The range id feeds two branches (segment totals and local sums).  Each
-    # planned range exchange samples its own bounds, so the ranged rows are
-    # pinned once and both branches read the same assignment.
-    ranged = materialize(df.withColumn("_rt_v", val)
-                         .repartitionByRange(nb, *key_cols, *order)
-                         .withColumn("_rt_pid", F.spark_partition_id()))
+    # planned range exchange samples its own bounds, so both branches read the
+    # same cached ranged rows.
+    ranged = (df.withColumn("_rt_v", val)
+              .repartitionByRange(nb, *key_cols, *order)
+              .withColumn("_rt_pid", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
     seg = (ranged.groupBy("_rt_pid", *keys)
            .agg(F.sum("_rt_v").alias("_rt_seg"), F.count(F.lit(1)).alias("_rt_segn")))

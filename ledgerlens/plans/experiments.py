@@ -8,8 +8,6 @@ test - control.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window

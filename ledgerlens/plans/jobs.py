@@ -13,8 +13,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ledgerlens.operators.relational import calendar, date_bounds
 from ledgerlens.plans import assortment as A
 from ledgerlens.plans import cohorts as C
 from ledgerlens.plans import experiments as X
@@ -71,8 +71,8 @@ def mart_content_top(spark, base):
 def mart_quality_report(spark, base):
     landed = _landed(spark, base)
     events = materialize(L.prepare_events(landed, _read(spark, base, "content")))
-    lo, hi = L.date_bounds(landed, L.DATE)
-    days = L.calendar(spark, lo, hi, name=L.DATE)
+    lo, hi = date_bounds(landed, L.DATE)
+    days = calendar(spark, lo, hi, name=L.DATE)
     return L.quality_report(L.build_marts(events), days)
 
 
@@ -96,7 +96,7 @@ def mart_backfill(spark, base, start: dt.date | None = None, end: dt.date | None
     landed_path = _land_for_run(spark, base)
     landed = landing.read_landed(spark, landed_path, AUDITIONS)
     if start is None or end is None:
-        lo, hi = L.date_bounds(landed, L.DATE)
+        lo, hi = date_bounds(landed, L.DATE)
         start, end = start or lo, end or hi
     target = L.MartTarget(new_work_dir(spark, "marts"))
     scoped = landing.read_landed(spark, landed_path, AUDITIONS, start=start, end=end)

@@ -13,12 +13,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import is_weekend
+from ledgerlens.functions.columns import is_weekend, parse_iso_date
 from ledgerlens.operators.profile import null_profile
-from ledgerlens.operators.relational import calendar, date_bounds, global_rank, keep_one_per_key, top_k
+from ledgerlens.operators.relational import calendar, global_rank, keep_one_per_key, top_k
 from ledgerlens.sources import landing
 from ledgerlens.sources.landing import with_business_date
 from ledgerlens.sources.tables import AUDITIONS
@@ -245,7 +245,6 @@ def content_join_coverage(raw: DataFrame, content: DataFrame) -> DataFrame:
 
 def daily_arrival_profile(raw: DataFrame) -> DataFrame:
     """Per business date (null for undated rows): rows, listeners, arrival window, late rows, repeated ids."""
-    from ledgerlens.functions.columns import parse_iso_date
     d = raw.withColumn(DATE, parse_iso_date("msk_business_dt_str"))
     late = F.col("loaded_at") >= F.date_add(F.col(DATE), 2).cast("timestamp_ntz")
     return d.groupBy(DATE).agg(

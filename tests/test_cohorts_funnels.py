@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ledgerlens.plans import cohorts as C
 from ledgerlens.plans import experiments as X
 from ledgerlens.plans import funnels as N

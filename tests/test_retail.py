@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from ledgerlens.plans import assortment as A
 from ledgerlens.plans import retail as R
 

@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
-
 from ledgerlens.functions import stats
 from ledgerlens.plans import experiments as X
 
