@@ -11,6 +11,7 @@ checkpoint folder of the session.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ from ledgerlens.session import materialize, new_work_dir
 from ledgerlens.sources import landing
 from ledgerlens.sources.tables import AUDITIONS, SCHEMAS, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
@@ -48,7 +51,7 @@ def land_auditions(spark: SparkSession, base: str) -> DataFrame:
     """Land the raw log by business date and return the landed rows as written."""
     out = new_work_dir(spark, "landed-auditions")
     report = landing.land_raw(_read(spark, base, "auditions"), out)
-    spark.sparkContext.setJobDescription(f"landed {report.rows} rows over {report.days} days")
+    log.info("landed %d rows over %d business days into %s", report.rows, report.days, report.path)
     return landing.read_landed(spark, out, AUDITIONS).select(*L.LANDED_COLUMNS)
 
 
