@@ -289,3 +289,20 @@ def channel_domain_overlap(visits: DataFrame, costs: DataFrame) -> DataFrame:
                     F.col("cost_rows").isNotNull().alias("in_costs"),
                     F.coalesce("visit_rows", F.lit(0)).cast("long").alias("visit_rows"),
                     F.coalesce("cost_rows", F.lit(0)).cast("long").alias("cost_rows"))
+
+
+def cohort_retention_matrix(profiles: DataFrame, visits: DataFrame,
+                            s: CohortSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Share of each weekly cohort (per first-touch channel) active in each later
+    lifetime week, where lifetime week = whole 24-hour periods since first touch
+    divided by 7.  Week 0 is the acquisition week itself."""
+    cohort = weekly_cohorts(profiles, s).select("user_id", "week", "channel", "first_ts")
+    sizes = cohort.groupBy("week", "channel").agg(F.count(F.lit(1)).alias("users"))
+    life_week = F.floor(whole_days_between("first_ts", "session_start") / 7).cast("int")
+    active = (visits.select("user_id", "session_start").join(cohort, "user_id")
+              .select("user_id", "week", "channel", life_week.alias("life_week"))
+              .where(F.col("life_week") >= 0).distinct()
+              .groupBy("week", "channel", "life_week").agg(F.count(F.lit(1)).alias("active")))
+    return (active.join(sizes, ["week", "channel"])
+            .select("week", "channel", "life_week", F.col("users").cast("long"), F.col("active").cast("long"),
+                    (F.col("active") / F.col("users")).alias("rate")))

@@ -233,7 +233,22 @@ SELECT coalesce(v.channel, c.channel) AS channel, v.visit_rows IS NOT NULL AS in
 FROM v FULL JOIN c USING (channel)
 """
 
+COHORT_RETENTION_MATRIX_SQL = f"""
+WITH p AS ({PROFILES_SQL}),
+coh AS {_WEEKLY_COHORTS},
+sizes AS (SELECT week, channel, count(*) AS users FROM coh GROUP BY 1, 2),
+a AS (SELECT DISTINCT v.user_id, coh.week, coh.channel,
+             CAST(floor(floor((epoch_us(v.session_start) - epoch_us(coh.first_ts)) / 86400000000.0) / 7) AS INTEGER)
+               AS life_week
+      FROM visits v JOIN coh USING (user_id)),
+g AS (SELECT week, channel, life_week, count(*) AS active FROM a WHERE life_week >= 0 GROUP BY 1, 2, 3)
+SELECT g.week, g.channel, g.life_week, CAST(sizes.users AS BIGINT) AS users, CAST(g.active AS BIGINT) AS active,
+       g.active / sizes.users AS rate
+FROM g JOIN sizes USING (week, channel)
+"""
+
 SQL = {
+    "cohort_retention_matrix": COHORT_RETENTION_MATRIX_SQL,
     "first_touch_profiles": PROFILES_SQL,
     "cac_allocation": CAC_SQL,
     "purchase_lifetimes": LIFETIMES_SQL,

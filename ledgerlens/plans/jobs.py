@@ -467,6 +467,10 @@ def window_retention(spark, base):
     return C.window_retention(_profiles(spark, base), _read(spark, base, "visits"))
 
 
+def cohort_retention_matrix(spark, base):
+    return C.cohort_retention_matrix(_profiles(spark, base), _read(spark, base, "visits"))
+
+
 def cohort_conversion(spark, base):
     p = _profiles(spark, base)
     return C.cohort_conversion(p, _lifetimes(spark, base, p))
