@@ -7,7 +7,7 @@ The raw log is read as a file stream.  Every micro-batch
 2. rebuilds every business date present in the batch from *all* landed rows
    of that date, so late rows are folded into their date;
 3. writes those marts as a new version of each date and gates them exactly
-   like a daily run, recording the verdict per (date, batch).
+   like a daily run, recording the gate outcome per (date, batch).
 
 The published marts are, for every date, its latest version when that
 version passed the gate.  A date whose newest rebuild fails is therefore not
@@ -44,8 +44,8 @@ class RefreshPaths:
         return f"{self.root}/mart_versions/{mart}"
 
     @property
-    def verdicts(self) -> str:
-        return f"{self.root}/gate_verdicts"
+    def outcomes(self) -> str:
+        return f"{self.root}/gate_outcomes"
 
     @property
     def checkpoint(self) -> str:
@@ -87,8 +87,8 @@ def process_batch(batch: DataFrame, batch_id: int, content: DataFrame, paths: Re
                         .where((F.col(EPOCH) == batch_id) & F.col(L.DATE).isin(*dates)).drop(EPOCH))
     days = spark.createDataFrame([(d,) for d in dates], f"{L.DATE} date")
     report = L.quality_report(staged, days)
-    verdict = report.groupBy(L.DATE).agg(F.min(F.col("passed").cast("int")).cast("boolean").alias("passed"))
-    _overwrite(verdict.withColumn(EPOCH, F.lit(batch_id).cast("long")), paths.verdicts, EPOCH)
+    outcome = report.groupBy(L.DATE).agg(F.min(F.col("passed").cast("int")).cast("boolean").alias("passed"))
+    _overwrite(outcome.withColumn(EPOCH, F.lit(batch_id).cast("long")), paths.outcomes, EPOCH)
 
 
 def refresh_on_arrival(spark: SparkSession, source_dir: str, content: DataFrame, paths: RefreshPaths,
@@ -108,8 +108,8 @@ def refresh_on_arrival(spark: SparkSession, source_dir: str, content: DataFrame,
 
 def current_versions(spark: SparkSession, paths: RefreshPaths) -> DataFrame:
     """Per date, the latest batch that rebuilt it and whether that version passed."""
-    verdicts = spark.read.schema(f"{L.DATE} date, passed boolean, {EPOCH} bigint").parquet(paths.verdicts)
-    latest = verdicts.groupBy(L.DATE).agg(F.max(F.struct(EPOCH, "passed")).alias("v"))
+    outcomes = spark.read.schema(f"{L.DATE} date, passed boolean, {EPOCH} bigint").parquet(paths.outcomes)
+    latest = outcomes.groupBy(L.DATE).agg(F.max(F.struct(EPOCH, "passed")).alias("v"))
     return latest.select(L.DATE, F.col(f"v.{EPOCH}").alias(EPOCH), F.col("v.passed").alias("passed"))
 
 

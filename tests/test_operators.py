@@ -1,4 +1,4 @@
-"""Distributed operators agree with plain single-task references."""
+"""Distributed operators agree with plain single-task computations."""
 
 import random
 
