@@ -79,15 +79,16 @@ def mart_quality_report(spark, base):
     return L.quality_report(L.build_marts(events), days)
 
 
-def _land_for_run(spark, base) -> str:
+def _land_for_run(spark, base, start=None, end=None) -> str:
+    """Land the raw log (only the dates in [start, end] when given) into a fresh folder."""
     path = new_work_dir(spark, "landed")
-    landing.land_raw(_read(spark, base, "auditions"), path)
+    landing.land_raw(_read(spark, base, "auditions"), path, start=start, end=end)
     return path
 
 
 def daily_mart_run(spark, base, day: dt.date = dt.date(2025, 4, 15)):
     """One business date end to end, publishing into a fresh target."""
-    landed_path = _land_for_run(spark, base)
+    landed_path = _land_for_run(spark, base, day, day)
     target = L.MartTarget(new_work_dir(spark, "marts"))
     landed = landing.read_landed(spark, landed_path, AUDITIONS, start=day, end=day)
     out = L.publish_range(landed, _read(spark, base, "content"), target, new_work_dir(spark, "staging"), day, day)
@@ -109,7 +110,7 @@ def mart_backfill(spark, base, start: dt.date | None = None, end: dt.date | None
 def raw_partition_status(spark, base, start: dt.date = dt.date(2025, 3, 1), end: dt.date = dt.date(2025, 6, 30),
                          target: str | None = None):
     """Status of each date against a mart target (a fresh one unless given)."""
-    landed_path = _land_for_run(spark, base)
+    landed_path = _land_for_run(spark, base, start, end)
     landed = landing.read_landed(spark, landed_path, AUDITIONS, start=start, end=end)
     tgt = L.MartTarget(target or new_work_dir(spark, "marts"))
     return L.partition_status(spark, landed, tgt, start, end)

@@ -33,14 +33,21 @@ def with_business_date(raw: DataFrame, text_col: str = "msk_business_dt_str",
 
 
 def land_raw(raw: DataFrame, out: str, text_col: str = "msk_business_dt_str",
-             date_col: str = "business_dt") -> LandingReport:
+             date_col: str = "business_dt", start=None, end=None) -> LandingReport:
     """Write the dated rows partitioned by business date and report rows and days.
 
+    ``start`` and ``end`` (inclusive) restrict the landing to the dates a run
+    needs, so a single-date run writes one partition, not the whole log.
+
     Rows are rebalanced by date before the write: adaptive execution groups
     each date's rows into few files and splits a large date over several
     writers.  The counts come from the written table, not from a second pass
     over the raw log."""
     landed = with_business_date(raw, text_col, date_col)
+    if start is not None:
+        landed = landed.where(F.col(date_col) >= F.lit(start).cast("date"))
+    if end is not None:
+        landed = landed.where(F.col(date_col) <= F.lit(end).cast("date"))
     (landed.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(out))
     written = raw.sparkSession.read.parquet(out)
     row = written.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(date_col).alias("days")).first()
