@@ -3,26 +3,30 @@
 Within a match key, events are processed in time order (purchases before
 cancellations at equal times) and each cancellation closes the latest
 purchase that is still open - a stack.  An as-of join would be wrong because
-it can reuse a purchase.  The stack is expressed with windows:
+it can reuse a purchase.  The stack is computed without any window over a
+whole key, so a key with an enormous history never sits in one task:
 
-* ``s`` = running sum of +1 per purchase and -1 per cancellation;
-* stack height after a row ``h = s - least(0, running min of s)``;
-* a purchase sits at level ``h``; a cancellation pops level ``h`` of the
-  previous row (0 means nothing was open);
-* within (key, level) rows alternate purchase, cancellation, purchase, ...,
-  so a cancellation's purchase is simply the previous row at its level.
+* ``s`` = running sum of +1 per purchase and -1 per cancellation, and ``m`` =
+  the smallest running sum before the row (0 for the empty prefix), both from
+  range-partitioned prefix scans;
+* a purchase sits at stack level ``s - min(m, s)``; a cancellation pops level
+  ``(s + 1) - m``, the height just before it (0 means nothing was open);
+* within (key, level) purchases and cancellations alternate, so the k-th
+  cancellation at a level closes the k-th purchase at that level: the pairing
+  is an equi-join on (key, level, k), which spreads a hot key over tasks.
 
-Only purchases whose key occurs among the cancellations enter the windows
-(a semi-join first), which keeps the sort to a small fraction of the lines.
-Matching is causal, so it is done once over all history; a decision cutoff
-is a filter on the cancellation date of the result.
+Only purchases whose key occurs among the cancellations enter the scans (a
+semi-join first).  Matching is causal, so it is done once over all history;
+a decision cutoff is a filter on the cancellation date of the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ordered import prefix_sum_and_min, running_total
+
 MATCH_KEY = ["customer_id", "stock_code", "abs_quantity", "price"]
 # Columns that, with the key, identify a line after exact duplicates are removed.
 LINE_ID = ["invoice", "invoice_date", "description", "country"]
@@ -46,36 +50,37 @@ def match_cancellations(purchases: DataFrame, cancellations: DataFrame) -> DataF
               .unionByName(canc.withColumn("kind", F.lit(1)).withColumn("step", F.lit(-1))))
     order = [F.col("invoice_date"), F.col("kind"), F.col("invoice"),
              F.col("description").asc_nulls_first(), F.col("country").asc_nulls_first()]
-    w = Window.partitionBy(*MATCH_KEY).orderBy(*order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = (events
-              .withColumn("_s", F.sum("step").over(run))
-              .withColumn("_h", F.col("_s") - F.least(F.lit(0), F.min("_s").over(run))))
-    events = (events
-              .withColumn("_before", F.coalesce(F.lag("_h", 1).over(w), F.lit(0)))
-              .withColumn("level", F.when(F.col("kind") == 0, F.col("_h")).otherwise(F.col("_before")))
-              .withColumn("earliest_open_date",
-                          F.last(F.when((F.col("kind") == 0) & (F.col("level") == 1), F.col("invoice_date")),
-                                 ignorenulls=True).over(run)))
-    lw = Window.partitionBy(*MATCH_KEY, "level").orderBy(*order)
-    prev = lambda c: F.lag(c, 1).over(lw)
-    paired = events.select(
-        "*",
-        prev("kind").alias("_pkind"), prev("invoice").alias("_pinv"), prev("invoice_date").alias("_pdate"),
-        prev("description").alias("_pdesc"), prev("country").alias("_pcountry"))
-    matched = (F.col("level") > 0) & (F.col("_pkind") == 0)
-    out = paired.where(F.col("kind") == 1).select(
+    scanned = prefix_sum_and_min(events, order, "step", MATCH_KEY)
+    s, m = F.col("_ps"), F.col("_pmin")
+    level = F.when(F.col("kind") == 0, s - F.least(m, s)).otherwise(s + 1 - m)
+    # k-th row of its kind at its level, and level-1 purchases seen so far in the key.
+    leveled = scanned.withColumn("level", level.cast("long")) \
+        .withColumn("_bottom_flag", ((F.col("kind") == 0) & (F.col("level") == 1)).cast("long"))
+    numbered = running_total(leveled, order, keys=[*MATCH_KEY, "level", "kind"], prefix="_k_")
+    numbered = running_total(numbered.drop("_k_cum", "_k_key_rows", "_k_key_total"), order,
+                             value="_bottom_flag", keys=MATCH_KEY, prefix="_b_")
+    rows = numbered.select("*", F.col("_k_pos").alias("k"), F.col("_b_cum").alias("_bottoms"))
+    purchases_at = rows.where(F.col("kind") == 0).select(
+        *MATCH_KEY, "level", "k", F.col("invoice").alias("purchase_invoice"),
+        F.col("invoice_date").alias("purchase_date"), F.col("description").alias("purchase_description"),
+        F.col("country").alias("purchase_country"))
+    cancels = rows.where(F.col("kind") == 1)
+    paired = cancels.join(purchases_at, on=[*MATCH_KEY, "level", "k"], how="left")
+    bottoms = purchases_at.where(F.col("level") == 1).select(
+        *MATCH_KEY, F.col("k").alias("_bottoms"), F.col("purchase_date").alias("earliest_open_date"))
+    paired = paired.join(bottoms, on=[*MATCH_KEY, "_bottoms"], how="left")
+    matched = (F.col("level") > 0) & F.col("purchase_invoice").isNotNull()
+    return paired.select(
         "invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country",
         matched.alias("matched"),
-        F.when(matched, F.col("_pinv")).alias("purchase_invoice"),
-        F.when(matched, F.col("_pdate")).alias("purchase_date"),
-        F.when(matched, F.col("_pdesc")).alias("purchase_description"),
-        F.when(matched, F.col("_pcountry")).alias("purchase_country"),
-        F.col("_before").cast("int").alias("open_purchases"),
-        (F.col("_before") > 1).alias("ambiguous"),
-        F.when(F.col("_before") > 0, F.col("earliest_open_date")).alias("earliest_open_date"),
+        F.when(matched, F.col("purchase_invoice")).alias("purchase_invoice"),
+        F.when(matched, F.col("purchase_date")).alias("purchase_date"),
+        F.when(matched, F.col("purchase_description")).alias("purchase_description"),
+        F.when(matched, F.col("purchase_country")).alias("purchase_country"),
+        F.col("level").cast("int").alias("open_purchases"),
+        (F.col("level") > 1).alias("ambiguous"),
+        F.when(F.col("level") > 0, F.col("earliest_open_date")).alias("earliest_open_date"),
     )
-    return out
 
 
 def closed_purchases(matches: DataFrame, cutoff=None) -> DataFrame:
