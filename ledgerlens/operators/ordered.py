@@ -26,6 +26,17 @@ from pyspark.sql import functions as F
 SEGMENT_BROADCAST_ROWS = 200_000
 
 
+def _join_segments(rows: DataFrame, seg: DataFrame, pid: str, keys: list[str]) -> DataFrame:
+    """Attach each row's segment; keys are matched null-safely (a null key is its own group)."""
+    seg = seg.select(*[F.col(c).alias(f"_sg_{c}") for c in seg.columns])
+    cond = rows[pid] == seg[f"_sg_{pid}"]
+    for k in keys:
+        cond = cond & rows[k].eqNullSafe(seg[f"_sg_{k}"])
+    joined = rows.join(seg, cond, "inner").drop(f"_sg_{pid}", *[f"_sg_{k}" for k in keys])
+    return joined.select(*[F.col(c).alias(c[len("_sg_"):]) if c.startswith("_sg_") else F.col(c)
+                           for c in joined.columns])
+
+
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -70,7 +81,7 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str | Column |
              .withColumn("_rt_lpos", F.row_number().over(Window.partitionBy("_rt_pid", *keys).orderBy(*order))))
     # Without keys the segment table has at most one row per range.
     seg_side = F.broadcast(seg) if not keys and nb <= SEGMENT_BROADCAST_ROWS else seg
-    joined = local.join(seg_side, on=["_rt_pid", *keys], how="inner")
+    joined = _join_segments(local, seg_side, "_rt_pid", keys)
     return (joined
             .withColumn(f"{prefix}cum", F.col("_rt_lcum") + F.col("_rt_off"))
             .withColumn(f"{prefix}pos", (F.col("_rt_lpos") + F.col("_rt_offn")).cast("long"))
@@ -85,7 +96,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
     Rows are first reduced to (key, value, weight) - a map-side combine - and
     the order statistics are then located with :func:`running_total`, so no
     task ever holds a whole group.  ``weight`` is an integer frequency per row.
-    Returns one row per key and p with columns ``p`` and ``q``; nulls are ignored.
+    Returns one row per key and p with columns ``p`` and ``q``; null values are
+    ignored and a null key is its own group.
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
@@ -141,7 +153,7 @@ def prefix_sum_and_min(df: DataFrame, order: Sequence[Column], value: str, keys:
                                             F.lit(0)))
     seg = seg.withColumn("_prior", F.least(F.lit(0), F.coalesce(
         F.min(F.col("_off") + F.col("_smin")).over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    out = local.join(seg.select("_pid", *keys, "_off", "_prior"), ["_pid", *keys], "inner")
+    out = _join_segments(local, seg.select("_pid", *keys, "_off", "_prior"), "_pid", keys)
     return (out.withColumn("_ps", F.col("_off") + F.col("_ls"))
             .withColumn("_pmin", F.least(F.col("_prior"),
                                          F.coalesce(F.col("_off") + F.col("_lmin"), F.col("_prior"))))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import first_by_time, month_start, safe_ratio, week_start, whole_days_between
+from ledgerlens.operators.ordered import exact_quantiles
 from ledgerlens.operators.relational import calendar, date_bounds
 
 
@@ -306,3 +307,48 @@ def cohort_retention_matrix(profiles: DataFrame, visits: DataFrame,
     return (active.join(sizes, ["week", "channel"])
             .select("week", "channel", "life_week", F.col("users").cast("long"), F.col("active").cast("long"),
                     (F.col("active") / F.col("users")).alias("rate")))
+
+
+def ltv_by_lifetime_day(profiles: DataFrame, lifetimes: DataFrame,
+                        s: CohortSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Cumulative revenue per cohort user by lifetime day 0 .. horizon - 1, per
+    monthly cohort and first-touch channel, zero-filled: the curve whose last
+    point is the 28-day LTV."""
+    cohort = profiles.where((F.col("month") <= F.lit(s.last_month)) & F.col("channel").isNotNull())
+    sizes = cohort.groupBy("month", "channel").agg(F.count(F.lit(1)).alias("users"))
+    daily = (lifetimes.where((F.col("month") <= F.lit(s.last_month)) & F.col("channel").isNotNull()
+                             & F.col("lifetime").between(0, s.horizon_days - 1))
+             .groupBy("month", "channel", "lifetime").agg(F.sum("revenue").alias("_rev")))
+    grid = sizes.withColumn("lifetime", F.explode(F.sequence(F.lit(0), F.lit(s.horizon_days - 1))))
+    j = grid.join(daily, ["month", "channel", "lifetime"], "left").fillna(0.0, ["_rev"])
+    # One row per lifetime day inside a cohort: the window is bounded by the horizon.
+    w = Window.partitionBy("month", "channel").orderBy("lifetime").rowsBetween(Window.unboundedPreceding, 0)
+    return j.select("month", "channel", F.col("lifetime").cast("int").alias("lifetime"),
+                    F.col("users").cast("long"), F.col("_rev").alias("revenue"),
+                    (F.sum("_rev").over(w) / F.col("users")).alias("cum_ltv"))
+
+
+def session_length_profile(visits: DataFrame) -> DataFrame:
+    """Distribution of session durations in seconds per session channel and
+    device (nulls their own group): sessions, missing and negative durations,
+    mean and exact quartiles of the valid ones, in seconds rounded half-even
+    to the millisecond."""
+    v = visits.select("channel", "device", F.timestamp_diff("MICROSECOND", "session_start", "session_end")
+                      .alias("_us"))
+    v = v.withColumn("seconds", F.when(F.col("_us") >= 0, F.col("_us") / 1e6))
+    base = v.groupBy("channel", "device").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("_us").isNull()).alias("missing_end"),
+        F.count_if(F.col("_us") < 0).alias("negative"), F.avg("seconds").alias("mean_seconds"))
+    qs = exact_quantiles(v, "seconds", [0.25, 0.5, 0.75], keys=["channel", "device"])
+    wide = qs.groupBy("channel", "device").agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(n)
+                                  for p, n in [(0.25, "p25_seconds"), (0.5, "median_seconds"),
+                                               (0.75, "p75_seconds")]])
+    ms = lambda c: F.bround(F.col(c), 3).alias(c)
+    # Null channel or device is its own group, so the two sides meet null-safely.
+    cond = base["channel"].eqNullSafe(wide["channel"]) & base["device"].eqNullSafe(wide["device"])
+    return base.join(wide, cond, "left").select(base["channel"], base["device"], "sessions", "missing_end",
+                                                "negative", "mean_seconds", "p25_seconds", "median_seconds",
+                                                "p75_seconds").select(
+        "channel", "device", F.col("sessions").cast("long"), F.col("missing_end").cast("long"),
+        F.col("negative").cast("long"), ms("mean_seconds"), ms("p25_seconds"), ms("median_seconds"),
+        ms("p75_seconds"))

@@ -247,7 +247,36 @@ SELECT g.week, g.channel, g.life_week, CAST(sizes.users AS BIGINT) AS users, CAS
 FROM g JOIN sizes USING (week, channel)
 """
 
+LTV_BY_LIFETIME_DAY_SQL = f"""
+WITH p AS ({PROFILES_SQL}),
+l AS ({LIFETIMES_SQL}),
+sizes AS (SELECT month, channel, count(*) AS users FROM p WHERE month <= DATE '2025-05-01' AND channel IS NOT NULL
+          GROUP BY 1, 2),
+d AS (SELECT month, channel, lifetime, sum(revenue) AS rev FROM l
+      WHERE month <= DATE '2025-05-01' AND channel IS NOT NULL AND lifetime BETWEEN 0 AND 27 GROUP BY 1, 2, 3),
+g AS (SELECT s.month, s.channel, CAST(t.lifetime AS INTEGER) AS lifetime, s.users, coalesce(d.rev, 0.0) AS revenue
+      FROM sizes s CROSS JOIN range(0, 28) t(lifetime)
+      LEFT JOIN d ON d.month = s.month AND d.channel = s.channel AND d.lifetime = t.lifetime)
+SELECT month, channel, lifetime, CAST(users AS BIGINT) AS users, revenue,
+       sum(revenue) OVER (PARTITION BY month, channel ORDER BY lifetime) / users AS cum_ltv
+FROM g
+"""
+
+SESSION_LENGTH_PROFILE_SQL = """
+WITH v AS (SELECT channel, device, epoch_us(session_end) - epoch_us(session_start) AS us FROM visits)
+SELECT channel, device, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE us IS NULL) AS BIGINT) AS missing_end,
+       CAST(count(*) FILTER (WHERE us < 0) AS BIGINT) AS negative,
+       round_even(avg(us / 1e6) FILTER (WHERE us >= 0), 3) AS mean_seconds,
+       round_even(quantile_cont(us / 1e6, 0.25) FILTER (WHERE us >= 0), 3) AS p25_seconds,
+       round_even(quantile_cont(us / 1e6, 0.5) FILTER (WHERE us >= 0), 3) AS median_seconds,
+       round_even(quantile_cont(us / 1e6, 0.75) FILTER (WHERE us >= 0), 3) AS p75_seconds
+FROM v GROUP BY 1, 2
+"""
+
 SQL = {
+    "ltv_by_lifetime_day": LTV_BY_LIFETIME_DAY_SQL,
+    "session_length_profile": SESSION_LENGTH_PROFILE_SQL,
     "cohort_retention_matrix": COHORT_RETENTION_MATRIX_SQL,
     "first_touch_profiles": PROFILES_SQL,
     "cac_allocation": CAC_SQL,

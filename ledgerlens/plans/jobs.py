@@ -472,6 +472,15 @@ def cohort_retention_matrix(spark, base):
     return C.cohort_retention_matrix(_profiles(spark, base), _read(spark, base, "visits"))
 
 
+def ltv_by_lifetime_day(spark, base):
+    p = _profiles(spark, base)
+    return C.ltv_by_lifetime_day(p, _lifetimes(spark, base, p))
+
+
+def session_length_profile(spark, base):
+    return C.session_length_profile(_read(spark, base, "visits"))
+
+
 def cohort_conversion(spark, base):
     p = _profiles(spark, base)
     return C.cohort_conversion(p, _lifetimes(spark, base, p))
