@@ -352,3 +352,12 @@ def session_length_profile(visits: DataFrame) -> DataFrame:
         "channel", "device", F.col("sessions").cast("long"), F.col("missing_end").cast("long"),
         F.col("negative").cast("long"), ms("mean_seconds"), ms("p25_seconds"), ms("median_seconds"),
         ms("p75_seconds"))
+
+
+def weekly_revenue_by_channel(lifetimes: DataFrame) -> DataFrame:
+    """Revenue, purchases and distinct buyers per calendar week of purchase and
+    buyer's first-touch channel (null its own group): the revenue side of the
+    channel mix."""
+    return (lifetimes.groupBy(week_start("event_dt").alias("week"), "channel")
+            .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).cast("long").alias("orders"),
+                 F.count_distinct("user_id").cast("long").alias("buyers")))

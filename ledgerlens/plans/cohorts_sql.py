@@ -274,7 +274,15 @@ SELECT channel, device, CAST(count(*) AS BIGINT) AS sessions,
 FROM v GROUP BY 1, 2
 """
 
+WEEKLY_REVENUE_BY_CHANNEL_SQL = f"""
+WITH l AS ({LIFETIMES_SQL})
+SELECT CAST(date_trunc('week', CAST(event_dt AS DATE)) AS DATE) AS week, channel, sum(revenue) AS revenue,
+       CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT user_id) AS BIGINT) AS buyers
+FROM l GROUP BY 1, 2
+"""
+
 SQL = {
+    "weekly_revenue_by_channel": WEEKLY_REVENUE_BY_CHANNEL_SQL,
     "ltv_by_lifetime_day": LTV_BY_LIFETIME_DAY_SQL,
     "session_length_profile": SESSION_LENGTH_PROFILE_SQL,
     "cohort_retention_matrix": COHORT_RETENTION_MATRIX_SQL,

@@ -477,6 +477,10 @@ def ltv_by_lifetime_day(spark, base):
     return C.ltv_by_lifetime_day(p, _lifetimes(spark, base, p))
 
 
+def weekly_revenue_by_channel(spark, base):
+    return C.weekly_revenue_by_channel(_lifetimes(spark, base))
+
+
 def session_length_profile(spark, base):
     return C.session_length_profile(_read(spark, base, "visits"))
 
