@@ -361,3 +361,13 @@ def weekly_revenue_by_channel(lifetimes: DataFrame) -> DataFrame:
     return (lifetimes.groupBy(week_start("event_dt").alias("week"), "channel")
             .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).cast("long").alias("orders"),
                  F.count_distinct("user_id").cast("long").alias("buyers")))
+
+
+def channel_payback_summary(payback: DataFrame, horizons=(4, 8, 12)) -> DataFrame:
+    """Per channel: cohort weeks, and the share of them whose cumulative ROI
+    reaches zero within each horizon of life weeks (never paying back counts
+    as not within)."""
+    aggs = [F.count(F.lit(1)).cast("long").alias("cohorts")]
+    aggs += [F.avg(F.coalesce(F.col("payback_week") <= h, F.lit(False)).cast("double")).alias(f"paid_back_w{h}")
+             for h in horizons]
+    return payback.groupBy("channel").agg(*aggs)

@@ -281,7 +281,17 @@ SELECT CAST(date_trunc('week', CAST(event_dt AS DATE)) AS DATE) AS week, channel
 FROM l GROUP BY 1, 2
 """
 
+CHANNEL_PAYBACK_SUMMARY_SQL = f"""
+WITH p AS ({PAYBACK_PERIOD_SQL})
+SELECT channel, CAST(count(*) AS BIGINT) AS cohorts,
+       avg(CAST(coalesce(payback_week <= 4, false) AS DOUBLE)) AS paid_back_w4,
+       avg(CAST(coalesce(payback_week <= 8, false) AS DOUBLE)) AS paid_back_w8,
+       avg(CAST(coalesce(payback_week <= 12, false) AS DOUBLE)) AS paid_back_w12
+FROM p GROUP BY channel
+"""
+
 SQL = {
+    "channel_payback_summary": CHANNEL_PAYBACK_SUMMARY_SQL,
     "weekly_revenue_by_channel": WEEKLY_REVENUE_BY_CHANNEL_SQL,
     "ltv_by_lifetime_day": LTV_BY_LIFETIME_DAY_SQL,
     "session_length_profile": SESSION_LENGTH_PROFILE_SQL,

@@ -504,6 +504,10 @@ def payback_period(spark, base):
     return C.payback_period(cumulative_roi(spark, base))
 
 
+def channel_payback_summary(spark, base):
+    return C.channel_payback_summary(payback_period(spark, base))
+
+
 def survival_curve(spark, base):
     return C.survival_curve(_read(spark, base, "visits"), _profiles(spark, base))
 
