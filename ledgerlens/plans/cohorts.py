@@ -371,3 +371,25 @@ def channel_payback_summary(payback: DataFrame, horizons=(4, 8, 12)) -> DataFram
     aggs += [F.avg(F.coalesce(F.col("payback_week") <= h, F.lit(False)).cast("double")).alias(f"paid_back_w{h}")
              for h in horizons]
     return payback.groupBy("channel").agg(*aggs)
+
+
+def channel_cac_trend(profiles: DataFrame, costs: DataFrame) -> DataFrame:
+    """Daily CAC per channel (the day's spend / users acquired that day through
+    it), over every calendar day from the first to the last cost or acquisition
+    day, with a centred seven-day mean of the defined values; null on days
+    without spend or without new users."""
+    new = (profiles.where(F.col("channel").isNotNull()).groupBy("dt", "channel")
+           .agg(F.count(F.lit(1)).alias("new_users")))
+    spend = costs.where(F.col("channel").isNotNull()).groupBy("dt", "channel").agg(F.sum("costs").alias("spend"))
+    both = new.join(spend, ["dt", "channel"], "full")
+    lo, hi = date_bounds(both, "dt")
+    channels = both.select("channel").distinct()
+    grid = channels.withColumn("dt", F.explode(F.sequence(F.lit(lo), F.lit(hi)))) if lo is not None \
+        else channels.withColumn("dt", F.lit(None).cast("date")).limit(0)
+    daily = grid.join(both, ["dt", "channel"], "left")
+    cac = F.when(F.col("new_users") > 0, F.col("spend") / F.col("new_users"))
+    # One row per calendar day within a channel: the window is bounded by the calendar.
+    w = Window.partitionBy("channel").orderBy("dt").rowsBetween(-3, 3)
+    out = daily.withColumn("cac", cac)
+    return out.select("dt", "channel", F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
+                      "spend", "cac", F.when(F.count(F.lit(1)).over(w) == 7, F.avg("cac").over(w)).alias("cac_ma7"))

@@ -290,7 +290,24 @@ SELECT channel, CAST(count(*) AS BIGINT) AS cohorts,
 FROM p GROUP BY channel
 """
 
+CHANNEL_CAC_TREND_SQL = f"""
+WITH p AS ({PROFILES_SQL}),
+n AS (SELECT dt, channel, count(*) AS new_users FROM p WHERE channel IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT dt, channel, sum(costs) AS spend FROM ad_costs WHERE channel IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT coalesce(n.dt, s.dt) AS dt, coalesce(n.channel, s.channel) AS channel, n.new_users, s.spend
+      FROM n FULL JOIN s ON n.dt = s.dt AND n.channel = s.channel),
+days AS (SELECT CAST(unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY)) AS DATE) AS dt FROM b),
+ch AS (SELECT DISTINCT channel FROM b),
+g AS (SELECT d.dt, ch.channel, coalesce(b.new_users, 0) AS new_users, b.spend,
+             CASE WHEN b.new_users > 0 THEN b.spend / b.new_users END AS cac
+      FROM days d CROSS JOIN ch LEFT JOIN b ON b.dt = d.dt AND b.channel = ch.channel)
+SELECT dt, channel, CAST(new_users AS BIGINT) AS new_users, spend, cac,
+       CASE WHEN count(*) OVER w = 7 THEN avg(cac) OVER w END AS cac_ma7
+FROM g WINDOW w AS (PARTITION BY channel ORDER BY dt ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+"""
+
 SQL = {
+    "channel_cac_trend": CHANNEL_CAC_TREND_SQL,
     "channel_payback_summary": CHANNEL_PAYBACK_SUMMARY_SQL,
     "weekly_revenue_by_channel": WEEKLY_REVENUE_BY_CHANNEL_SQL,
     "ltv_by_lifetime_day": LTV_BY_LIFETIME_DAY_SQL,

@@ -504,6 +504,10 @@ def payback_period(spark, base):
     return C.payback_period(cumulative_roi(spark, base))
 
 
+def channel_cac_trend(spark, base):
+    return C.channel_cac_trend(_profiles(spark, base), _read(spark, base, "ad_costs"))
+
+
 def channel_payback_summary(spark, base):
     return C.channel_payback_summary(payback_period(spark, base))
 
