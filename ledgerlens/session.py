@@ -6,7 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark import StorageLevel
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
 # partition coalescing and skew-join splitting), UTC for all date arithmetic,
@@ -42,21 +41,19 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and job output.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset
-    (a local session) do we fall back to a folder under the SQL warehouse and
-    register it as the checkpoint folder.
+    The cluster names it in ``spark.checkpoint.dir``; a cluster session without
+    it is refused, since executors could not read each other's files.  A
+    local session falls back to a folder under the SQL warehouse.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if not current:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-            if warehouse.startswith("file:"):
-                warehouse = warehouse[len("file:"):]
-            current = os.path.join(warehouse, "_ledgerlens_checkpoints")
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").removeprefix("file:")
+        current = os.path.join(warehouse, "_ledgerlens_checkpoints")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
     return current
 
 
@@ -66,15 +63,20 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Pin an intermediate that several later steps reuse.
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate once as Parquet in the shared folder and read it back.
 
-    With a checkpoint folder on shared storage the rows are written there and
-    the lineage is cut, so a lost executor does not force a recompute of the
-    whole upstream job; otherwise the rows are persisted memory-and-disk.
+    Later steps read the table instead of repeating the work, only the columns
+    they need, and a lost executor costs no more than the tasks it ran.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        shared_dir(spark)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint an intermediate that several later steps reuse: its rows go to
+    the shared folder and its lineage is cut, so a lost executor does not force
+    a recompute of the whole upstream job."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
