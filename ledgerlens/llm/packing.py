@@ -11,14 +11,17 @@ whole windows first and takes part with what is left.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from ledgerlens.llm.byte_pairs import SPLIT_PATTERN
 
 #: Mean number of documents in a shard.
 SHARD_DOCS = 1000
@@ -26,46 +29,74 @@ SHARD_DOCS = 1000
 QUERY_TOKENS, NEIGHBOURS = 24, 16
 K1, B = 1.2, 0.75
 #: Stretches of text whose ids a worker remembers.
-_KEPT = 500_000
+_KEPT = 300_000
+
+
+def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """Pieces and ids of a byte-level BPE tokenizer file.
+
+    Its vocabulary writes every byte as a printable character.  Ids must follow
+    the order of the merges, so that they also serve as ranks.
+    """
+    tokenizer = json.loads(tokenizer_json)
+    model = tokenizer["model"]
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    joined = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if joined != sorted(joined):
+        raise ValueError("the tokenizer's ids do not follow its merges")
+    special = {t["id"] for t in tokenizer["added_tokens"]}
+    return {bytes(map(letters.__getitem__, piece)): i for piece, i in model["vocab"].items() if i not in special}
 
 
 class _Encoder:
-    """Ids of a text by a byte-level tokenizer, with a memory for repeated stretches.
+    """Ids of a text, with a memory for repeated stretches.
 
-    Such a tokenizer never joins letters over a single space, so a text can be
+    A byte-level tokenizer never joins letters over a single space, so a text can be
     encoded from one such space to the next.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, ranks: dict[bytes, int]):
+        self.coder = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, stretches: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(stretches, add_special_tokens=False)]
+    def _learn(self, stretches: list[str]) -> None:
+        """Encode many stretches as one text and cut its ids where they begin."""
+        text = " " + " ".join(stretches)
+        ids = np.array(self.coder.encode_ordinary(text), "<u4")
+        begins = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)  # no stretch holds a space
+        places = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), begins, side="right")).tolist()
+        raw = ids.tobytes()
+        self.known.update(zip(stretches, [raw[a:b] for a, b in zip(places, [*places[1:], len(raw)])]))
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self.known) >= _KEPT:
             self.known.clear()
-        cut = [[" " + s for s in t.split(" ")] for t in texts]
-        regular = [not any(s == " " or s[1].isspace() or s[-1].isspace() for s in c) for c in cut]
-        new = list({s for c, fine in zip(cut, regular) if fine for s in c[1:]} - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
-        heads = self._encode([c[0][1:] if fine else t for t, c, fine in zip(texts, cut, regular)])
-        for head, c, fine in zip(heads, cut, regular):
-            yield np.frombuffer(head + b"".join(map(self.known.__getitem__, c[1:])) if fine else head, "<u4")
+        cut = [t.split(" ") for t in texts]
+        new = set().union(*cut).difference(self.known)
+        odd = {s for s in new if not s or s[0].isspace() or s[-1].isspace()}
+        if len(new) > len(odd):
+            self._learn(list(new - odd))
+        for text, (first, *rest) in zip(texts, cut):
+            if first and not first[-1].isspace() and (not odd or odd.isdisjoint(rest)):
+                head = np.array(self.coder.encode_ordinary(first), "<u4").tobytes()
+                yield np.frombuffer(head + b"".join(map(self.known.__getitem__, rest)), "<u4")
+            else:
+                yield np.array(self.coder.encode_ordinary(text), "<u4")
 
 
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4", copy=False).tobytes())
 
 
-def tokenized_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: int) -> DataFrame:
+def tokenized_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, window: int) -> DataFrame:
     """doc_id, doc_tokens, checksums of the whole windows that the document fills,
     and the ids that remain, as 32-bit integers."""
     @F.pandas_udf("doc_tokens long, full array<long>, rest binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _Encoder(tokenizer_json)
+        encoder = _Encoder(ranks)
         for texts in batches:
             out = []
             for at in range(0, len(texts), 200):
@@ -143,7 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, window
     and offset within the sequence.
     """
     shards = max(1, round(docs.count() / SHARD_DOCS))
-    coded = tokenized_documents(docs, tokenizer_json, end_id, window)
+    coded = tokenized_documents(docs, byte_ranks(tokenizer_json), end_id, window)
     # The length spreads rows without an id.
     shard = F.pmod(F.xxhash64("doc_id", "doc_tokens"), F.lit(shards))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
