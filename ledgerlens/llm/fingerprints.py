@@ -110,7 +110,7 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
                     out.append((last_id, len(last_text), hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(),
                                 last.tobytes().hex(), other.tobytes().hex(), likeness(last, other), likeness(last, own)))
                 before = None if ahead else (at, doc_id, text, own)
-            yield pd.DataFrame(out, columns=columns)
+            yield pd.DataFrame(out, columns=columns, dtype=object)
 
     return in_order(docs).select("range", "ahead", "doc_id", "text").mapInPandas(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

@@ -97,7 +97,7 @@ class Restorer:
             letters = sum(c.isalpha() for c in core)
             # Long numbers and keys are not words.
             disguised = not core.isalpha() and all(c.isalpha() or c in DISGUISES or c in _SEPARATORS for c in core)
-            if 2 < len(core) < 25 and 2 * letters >= len(core) and (disguised or _TRIPLED.search(core)):
+            if 2 < len(core) < 25 and 3 * letters >= len(core) and (disguised or _TRIPLED.search(core)):
                 core = self.decode(core)
             if len(self.known) >= _KEPT:
                 self.known.clear()
@@ -124,8 +124,10 @@ def _choose_features(sample: DataFrame, restorer: Restorer) -> list[str]:
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 seen[label].update({f for w in restorer.words(text) for f in word_features(w)})
-        names = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({"feature": names, "clean": [seen[0][f] for f in names], "toxic": [seen[1][f] for f in names]})
+        names = sorted(seen[0].keys() | seen[1].keys())
+        for at in range(0, len(names), 100_000):
+            rows = [(f, seen[0][f], seen[1][f]) for f in names[at:at + 100_000]]
+            yield pd.DataFrame(rows, columns=["feature", "clean", "toxic"], dtype=object)
 
     once = sample.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
