@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A product code: five ASCII digits followed by zero or more upper-case letters.
-PRODUCT_CODE_PATTERN = r"^[0-9]{5}[A-Z]*$"
+PRODUCT_CODE_PATTERN = r"^[0-9]{5}[A-Z]*\z"
 # Business date text written as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Leading and trailing white space (spaces, tabs, line breaks).
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 

@@ -49,8 +49,8 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
         step = d * c
         h *= step
         if abs(step - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the beta function of ({a}, {b}) at {x} did not converge")
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:

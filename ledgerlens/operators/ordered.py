@@ -4,26 +4,19 @@ A window with ``orderBy`` but no ``partitionBy`` (a global rank or cumulative
 share) runs in one task.  Here the rows are range-partitioned on the ordering
 instead: each range computes local running sums in parallel, a table with
 one row per (range, key) segment - at most ranges + keys rows - yields the
-offsets of the earlier ranges, and those offsets are joined back.  The
-segment table is the only thing broadcast; its size is bounded by the number
-of ranges plus the number of distinct keys, so callers pass few keys (arms,
-replicates, classes), never an unbounded id.  The ranged rows are cached, so
-both branches read one range exchange: its bounds are sampled once, and a
-partition recomputed after eviction or executor loss reuses them.
+offsets of the earlier ranges, and those offsets are joined back.  The ranged
+rows are checkpointed, so both branches read one range exchange whose bounds
+were sampled once, and every call reads the tables as they are then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Offsets are broadcast only while the segment table stays this small;
-# beyond it they are joined with a shuffle.
-SEGMENT_BROADCAST_ROWS = 200_000
+from ledgerlens.session import materialize
 
 
 def _join_segments(rows: DataFrame, seg: DataFrame, pid: str, keys: list[str]) -> DataFrame:
@@ -58,11 +51,11 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str | Column |
     key_cols = [F.col(k).asc_nulls_first() for k in keys]
     # The range id feeds two branches (segment totals and local sums).  Each
     # planned range exchange samples its own bounds, so both branches read the
-    # same cached ranged rows.
-    ranged = (df.withColumn("_rt_v", val)
-              .repartitionByRange(nb, *key_cols, *order)
-              .withColumn("_rt_pid", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # same checkpointed rows.  (A cached plan would also serve later calls, with
+    # the rows of files that have changed since.)
+    ranged = materialize(df.withColumn("_rt_v", val)
+                         .repartitionByRange(nb, *key_cols, *order)
+                         .withColumn("_rt_pid", F.spark_partition_id()))
 
     seg = (ranged.groupBy("_rt_pid", *keys)
            .agg(F.sum("_rt_v").alias("_rt_seg"), F.count(F.lit(1)).alias("_rt_segn")))
@@ -79,9 +72,7 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str | Column |
         Window.unboundedPreceding, Window.currentRow)
     local = (ranged.withColumn("_rt_lcum", F.sum("_rt_v").over(w_local))
              .withColumn("_rt_lpos", F.row_number().over(Window.partitionBy("_rt_pid", *keys).orderBy(*order))))
-    # Without keys the segment table has at most one row per range.
-    seg_side = F.broadcast(seg) if not keys and nb <= SEGMENT_BROADCAST_ROWS else seg
-    joined = _join_segments(local, seg_side, "_rt_pid", keys)
+    joined = _join_segments(local, seg, "_rt_pid", keys)
     return (joined
             .withColumn(f"{prefix}cum", F.col("_rt_lcum") + F.col("_rt_off"))
             .withColumn(f"{prefix}pos", (F.col("_rt_lpos") + F.col("_rt_offn")).cast("long"))
@@ -140,10 +131,9 @@ def prefix_sum_and_min(df: DataFrame, order: Sequence[Column], value: str, keys:
     keys = list(keys)
     nb = _buckets(df, buckets)
     key_cols = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = (df.withColumn("_pv", F.col(value))
-              .repartitionByRange(nb, *key_cols, *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    ranged = materialize(df.withColumn("_pv", F.col(value))
+                         .repartitionByRange(nb, *key_cols, *order)
+                         .withColumn("_pid", F.spark_partition_id()))
     w_local = Window.partitionBy("_pid", *keys).orderBy(*order)
     local = (ranged.withColumn("_ls", F.sum("_pv").over(w_local.rowsBetween(Window.unboundedPreceding, 0)))
              .withColumn("_lmin", F.min("_ls").over(w_local.rowsBetween(Window.unboundedPreceding, -1))))

@@ -183,10 +183,15 @@ def _cv_class(n: Column, s: Column, q: Column, x_bound: str, y_bound: str) -> tu
     return mean, std, cv, cls
 
 
+def _square(units: str) -> Column:
+    """Units squared, exact beyond 64 bits."""
+    return F.col(units).cast("decimal(18,0)") * F.col(units).cast("decimal(18,0)")
+
+
 def xyz_classes(grid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     per = grid.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("units").alias("_s"),
-        F.sum(F.col("units") * F.col("units")).alias("_q"))
+        F.sum(_square("units")).alias("_q"))
     mean, std, cv, cls = _cv_class(F.col("_n"), F.col("_s"), F.col("_q"), rules.xyz_x, rules.xyz_y)
     return per.select("stock_code", mean.alias("mean_units"), std.alias("std_units"), cv.alias("cv"),
                       cls.alias("xyz"))
@@ -235,7 +240,7 @@ def xyz_since_launch(grid: DataFrame, lifecycle: DataFrame, rules: Rules = DEFAU
     first = g.where(F.col("units") > 0).groupBy("stock_code").agg(F.min("month").alias("_first"))
     series = g.join(first, "stock_code").where(F.col("month") >= F.col("_first"))
     per = series.groupBy("stock_code").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("units").alias("_s"), F.sum(F.col("units") * F.col("units")).alias("_q"))
+        F.count(F.lit(1)).alias("_n"), F.sum("units").alias("_s"), F.sum(_square("units")).alias("_q"))
     _, _, cv, cls = _cv_class(F.col("_n"), F.col("_s"), F.col("_q"), rules.xyz_x, rules.xyz_y)
     return per.select("stock_code", F.col("_n").cast("int").alias("months"), cv.alias("cv_launch"),
                       cls.alias("xyz_launch"), (F.col("_n") >= min_months).alias("enough_months"))
@@ -256,8 +261,8 @@ def seasonality_flags(grid: DataFrame, prev: DataFrame, main: DataFrame, main_st
     d = lambda c: F.col(c).cast("decimal(38,0)")
     sums = pairs.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_x").alias("sx"), F.sum("_y").alias("sy"),
-        F.sum(F.col("_x") * F.col("_x")).alias("sxx"), F.sum(F.col("_y") * F.col("_y")).alias("syy"),
-        F.sum(F.col("_x") * F.col("_y")).alias("sxy"))
+        F.sum(_square("_x")).alias("sxx"), F.sum(_square("_y")).alias("syy"),
+        F.sum(F.col("_x").cast("decimal(19,0)") * F.col("_y").cast("decimal(18,0)")).alias("sxy"))
     vx = d("n") * d("sxx") - d("sx") * d("sx")
     vy = d("n") * d("syy") - d("sy") * d("sy")
     cov = d("n") * d("sxy") - d("sx") * d("sy")
@@ -353,18 +358,21 @@ def customer_dependence(sales: DataFrame, share: float = 0.5) -> DataFrame:
 def basket_affinity(sales: DataFrame, abc: DataFrame, left: str = "C", right: str = "A") -> DataFrame:
     """Joint orders, buyers, confidence and lift for (left-class, right-class) product pairs.
 
-    The order's customer is the invoice's known customer (null when it has none).
-    Only left x right pairs inside an invoice are formed, from one row per
-    (invoice, product); a very large invoice is split by adaptive skew handling.
+    An order counts for each of its known customers, and as anonymous when it
+    has none.  Only left x right pairs inside an invoice are formed.  The left side
+    is checkpointed with its customers, so the pairs need a single join on invoice,
+    which adaptive execution can split where an invoice is very large.
     """
     lines = sales.select("invoice", "stock_code", "customer_id")
-    orders = lines.groupBy("invoice").agg(F.min("customer_id").alias("_cust"))
+    orders = lines.groupBy("invoice").agg(F.collect_set("customer_id").alias("_customers"))
     per_item = lines.select("invoice", "stock_code").distinct().join(abc.select("stock_code", "abc"), "stock_code")
     lhs = per_item.where(F.col("abc") == left).select("invoice", "stock_code")
     rhs = per_item.where(F.col("abc") == right).select("invoice", F.col("stock_code").alias("partner"))
-    pairs = lhs.join(rhs, "invoice").join(orders, "invoice")
+    # One row per customer of the order; the first stands for the order itself.
+    owned = materialize(lhs.join(orders, "invoice").select("invoice", "stock_code", F.posexplode_outer("_customers").alias("_nth", "_cust")))
+    pairs = owned.join(rhs, "invoice")
     joint = pairs.groupBy("stock_code", "partner").agg(
-        F.count(F.lit(1)).alias("joint_orders"), F.count_distinct("_cust").alias("known_customers"),
+        F.count_if(F.coalesce("_nth", F.lit(0)) == 0).alias("joint_orders"), F.count_distinct("_cust").alias("known_customers"),
         F.count_if(F.col("_cust").isNull()).alias("anonymous_orders"))
     c_orders = lhs.groupBy("stock_code").agg(F.count(F.lit(1)).alias("c_orders"))
     a_orders = rhs.groupBy("partner").agg(F.count(F.lit(1)).alias("_a_orders"))
@@ -715,10 +723,9 @@ def customer_exposure(sales: DataFrame, products: DataFrame, label: str = "delis
     per = (sales.where(F.col("customer_id").isNotNull()).join(listed, "stock_code", "left")
            .groupBy("customer_id").agg(F.sum(cents).alias("_rev"),
                                        F.coalesce(F.sum(F.when(F.col("_listed"), cents)), F.lit(0)).alias("_exp")))
-    share = F.col("_exp") / F.col("_rev")
     band = None
     for no, _, bound in EXPOSURE_BANDS:
-        cond = share <= F.lit(Decimal(bound))
+        cond = F.col("_exp") * 100 <= F.col("_rev") * int(100 * Decimal(bound))
         band = F.when(cond, F.lit(no)) if band is None else band.when(cond, F.lit(no))
     banded = per.where((F.col("_exp") > 0) & (F.col("_rev") > 0)).withColumn("band_no", band)
     counts = banded.groupBy("band_no").agg(F.count(F.lit(1)).alias("customers"), F.sum("_rev").alias("_r"),

@@ -232,16 +232,17 @@ FROM t LEFT JOIN top USING (stock_code)
 BASKET_AFFINITY_SQL = f"""
 WITH s AS ({MAIN_SQL}),
 a AS ({ABC_MAIN}),
-o AS (SELECT invoice, min(customer_id) AS cust FROM s GROUP BY 1),
+o AS (SELECT DISTINCT invoice, customer_id AS cust FROM s
+      WHERE customer_id IS NOT NULL OR invoice NOT IN (SELECT invoice FROM s WHERE customer_id IS NOT NULL)),
 pi AS (SELECT DISTINCT s.invoice, s.stock_code, a.abc FROM s JOIN a USING (stock_code)),
 l AS (SELECT invoice, stock_code FROM pi WHERE abc = 'C'),
 r AS (SELECT invoice, stock_code AS partner FROM pi WHERE abc = 'A'),
-j AS (SELECT l.stock_code, r.partner, count(*) AS joint, count(DISTINCT o.cust) AS kc,
+j AS (SELECT l.stock_code, r.partner, count(DISTINCT invoice) AS joint, count(DISTINCT o.cust) AS kc,
              count(*) FILTER (WHERE o.cust IS NULL) AS ao
       FROM l JOIN r USING (invoice) JOIN o USING (invoice) GROUP BY 1, 2),
 co AS (SELECT stock_code, count(*) AS c FROM l GROUP BY 1),
 ao AS (SELECT partner, count(*) AS a FROM r GROUP BY 1),
-n AS (SELECT count(*) AS n FROM o)
+n AS (SELECT count(DISTINCT invoice) AS n FROM o)
 SELECT j.stock_code, j.partner, CAST(joint AS BIGINT) AS joint_orders, CAST(kc AS BIGINT) AS known_customers,
        CAST(j.ao AS BIGINT) AS anonymous_orders, CAST(co.c AS BIGINT) AS c_orders, joint / co.c AS confidence,
        (joint / co.c) / (ao.a / n.n) AS lift

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import is_weekend, parse_iso_date
 from ledgerlens.operators.profile import null_profile
 from ledgerlens.operators.relational import calendar, global_rank, keep_one_per_key, top_k
+from ledgerlens.session import materialize
 from ledgerlens.sources import landing
 from ledgerlens.sources.landing import with_business_date
 from ledgerlens.sources.tables import AUDITIONS
@@ -127,14 +128,14 @@ def publish_range(landed: DataFrame, content: DataFrame, target: MartTarget, sta
     Returns one row per mart and date: row_count, passed, published."""
     spark = landed.sparkSession
     scoped = landed.where((F.col(DATE) >= F.lit(start)) & (F.col(DATE) <= F.lit(end)))
-    events = prepare_events(scoped, content)
+    events = materialize(prepare_events(scoped, content))  # all three marts read it
     staged = {}
     for name, mart in build_marts(events).items():
         path = f"{staging.rstrip('/')}/{name}"
         landing.replace_partitions(mart, path)
         staged[name] = spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
     days = days if days is not None else calendar(spark, start, end, name=DATE)
-    report = quality_report(staged, days)
+    report = materialize(quality_report(staged, days))
     ok_dates = (report.groupBy(DATE).agg(F.min(F.col("passed").cast("int")).alias("_ok"))
                 .where(F.col("_ok") == 1).select(DATE))
     ok_dates = F.broadcast(ok_dates)  # at most one row per calendar day of the range

@@ -17,12 +17,12 @@ EVENT_PROPS_SCHEMA = "k bigint"
 def extract_json(df: DataFrame, column: str, schema: str, prefix: str = "") -> DataFrame:
     """Turn a JSON text column into typed columns (one per schema field) and
     add ``{column}_parsed``: whether the text parsed to an object."""
-    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col(column), f"{schema}, _bad string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"})
     fields = [f.strip().split()[0] for f in schema.split(",")]
     out = df.withColumn("_parsed", parsed)
     return out.select(*[c for c in df.columns if c != column],
                       *[F.col(f"_parsed.{f}").alias(f"{prefix}{f}") for f in fields],
-                      (F.col(column).isNotNull() & F.col("_parsed").isNotNull()).alias(f"{column}_parsed"))
+                      (F.col(column).isNotNull() & F.col("_parsed").isNotNull() & F.col("_parsed._bad").isNull()).alias(f"{column}_parsed"))
 
 
 def event_attributes(events: DataFrame) -> DataFrame:

@@ -14,46 +14,40 @@ CONTENT = ("main_content_id string, main_content_type string, main_content_name
            "main_content_duration_hours double, published_topic_title_list string, main_author_id string")
 
 
-def _event(event_id, adult, long_hours, content, day, puid="u1", loaded=None):
-    day = dt.date.fromisoformat(day)
-    loaded = loaded or dt.datetime.combine(day + dt.timedelta(days=1), dt.time(1))
-    return (1, event_id, puid, "android", "6.0", adult, long_hours, long_hours, False, content, "R1", "C1",
-            loaded, day)
+def _play(number, when, title="m7", listener="aa", long_hours=0.25, adult=False, region="North Oblast", hour=3):
+    """One made-up landed row, loaded at ``hour`` of the next day."""
+    day = dt.date.fromisoformat(when)
+    return (40, number, listener, "ios", "9.2", adult, long_hours, long_hours, True, title, region, "Freedonia",
+            dt.datetime.combine(day + dt.timedelta(days=1), dt.time(hour)), day)
 
 
-def _content(spark):
-    return spark.createDataFrame([("c1", "Audiobook", "Title", 1.0, "[]", "a1")], CONTENT)
+def _titles(spark):
+    return spark.createDataFrame([("m7", "Book", "Low Tide", None, "[]", "w1"), ("m8", "Comicbook", None, None, None, None)], CONTENT)
 
 
-def test_minutes_weekend_and_null_flag(spark):
-    rows = [_event(1, True, 0.5, "c1", "2026-06-06"), _event(2, False, 1.0, "c1", "2026-06-08"),
-            _event(3, None, 1.0, "c1", "2026-06-08"), _event(4, True, 0.499, "c1", "2026-06-08"),
-            _event(5, True, -0.02, "c1", "2026-06-08")]
-    out = {r["audition_id"]: r for r in L.prepare_events(spark.createDataFrame(rows, LANDED), _content(spark)).collect()}
-    assert set(out) == {1, 2, 4, 5}
-    assert out[1]["minutes"] == 30 and out[1]["is_weekend"]
-    assert not out[2]["is_weekend"]
-    assert out[4]["minutes"] == 29
-    assert out[5]["minutes"] == -1
+def _prepared(spark, plays):
+    return L.prepare_events(spark.createDataFrame(plays, LANDED), _titles(spark))
 
 
-def test_duplicate_collapses_and_unknown_content_dropped(spark):
-    rows = [_event(1, True, 1.0, "c1", "2026-06-08"), _event(1, True, 1.0, "c1", "2026-06-08"),
-            _event(2, True, 1.0, "cX", "2026-06-08"), _event(1, True, 1.0, "c1", "2026-06-09")]
-    out = L.prepare_events(spark.createDataFrame(rows, LANDED), _content(spark)).collect()
-    assert sorted((r["business_dt"], r["audition_id"]) for r in out) == [
-        (dt.date(2026, 6, 8), 1), (dt.date(2026, 6, 9), 1)]
+def test_weekend_flag_over_a_whole_week(spark):
+    days = [f"2025-04-{d:02d}" for d in range(7, 14)]  # Monday to Sunday
+    flags = {r["business_dt"].isoweekday(): r["is_weekend"] for r in _prepared(spark, [_play(i, d) for i, d in enumerate(days)]).collect()}
+    assert [d for d, weekend in flags.items() if weekend] == [6, 7] and len(flags) == 7
 
 
-def test_three_marts_one_row_each(spark):
-    events = L.prepare_events(spark.createDataFrame([_event(1, True, 1.0, "c1", "2026-06-08")], LANDED),
-                              _content(spark))
-    marts = L.build_marts(events)
-    assert set(marts) == {"mart_content_type", "mart_geo", "mart_content_top"}
-    for mart in marts.values():
-        rows = mart.collect()
-        assert len(rows) == 1 and "business_dt" in mart.columns
-        assert rows[0]["total_minutes"] == 60 and rows[0]["sessions"] == 1 and rows[0]["unique_users"] == 1
+def test_resent_event_keeps_its_latest_copy(spark):
+    plays = [_play(5, "2025-04-08", long_hours=0.2, hour=2), _play(5, "2025-04-08", long_hours=0.6, hour=9), _play(5, "2025-04-08", long_hours=0.4, hour=4)]
+    assert [r["minutes"] for r in _prepared(spark, plays).collect()] == [36]
+
+
+def test_marts_agree_on_minutes_and_split_listeners(spark):
+    plays = [_play(1, "2025-04-08", listener="aa"), _play(2, "2025-04-08", listener="bb", title="m8"),
+             _play(3, "2025-04-08", listener="aa", region="East Province"), _play(4, "2025-04-09", title="gone"),
+             _play(6, "2025-04-09", adult=None)]
+    marts = {name: mart.collect() for name, mart in L.build_marts(_prepared(spark, plays)).items()}
+    assert {name: sum(r["total_minutes"] for r in rows) for name, rows in marts.items()} == dict.fromkeys(marts, 45)
+    assert sorted((r["usage_geo_id_name"], r["unique_users"]) for r in marts["mart_geo"]) == [("East Province", 1), ("North Oblast", 2)]
+    assert sorted((r["main_content_id"], r["sessions"], r["unique_users"]) for r in marts["mart_content_top"]) == [("m7", 2, 1), ("m8", 1, 1)]
 
 
 def test_gate_reports_every_failure(spark):
@@ -74,31 +68,23 @@ def test_gate_reports_every_failure(spark):
 
 def test_reload_replaces_only_its_dates(spark):
     target = L.MartTarget(new_work_dir(spark, "marts-test"))
-    content = _content(spark)
-    two_days = spark.createDataFrame([_event(1, True, 1.0, "c1", "2026-06-08"),
-                                      _event(2, True, 2.0, "c1", "2026-06-09")], LANDED)
-    L.publish_range(two_days, content, target, new_work_dir(spark, "stage"), dt.date(2026, 6, 8), dt.date(2026, 6, 9))
-    again = spark.createDataFrame([_event(1, True, 3.0, "c1", "2026-06-08"),
-                                   _event(7, True, 1.0, "c1", "2026-06-08", puid="u2")], LANDED)
+    first, second = dt.date(2025, 4, 8), dt.date(2025, 4, 9)
+    publish = lambda plays, last: L.publish_range(spark.createDataFrame(plays, LANDED), _titles(spark), target,
+                                                  new_work_dir(spark, "stage"), first, last)
+    publish([_play(1, "2025-04-08"), _play(2, "2025-04-09", long_hours=0.5)], second)
     for _ in range(2):  # a rerun is idempotent
-        L.publish_range(again, content, target, new_work_dir(spark, "stage"), dt.date(2026, 6, 8),
-                        dt.date(2026, 6, 8))
-    pub = {r["business_dt"]: r for r in spark.read.parquet(target.path("mart_geo")).collect()}
-    assert pub[dt.date(2026, 6, 8)]["sessions"] == 2 and pub[dt.date(2026, 6, 8)]["total_minutes"] == 240
-    assert pub[dt.date(2026, 6, 9)]["total_minutes"] == 120
+        publish([_play(1, "2025-04-08", long_hours=0.75), _play(7, "2025-04-08", listener="bb")], first)
+    found = {r["business_dt"]: (r["sessions"], r["total_minutes"]) for r in spark.read.parquet(target.path("mart_geo")).collect()}
+    assert found == {first: (2, 60), second: (1, 30)}
 
 
 def test_failing_date_keeps_earlier_publication(spark):
-    target = L.MartTarget(new_work_dir(spark, "marts-test"))
-    content = _content(spark)
-    day = dt.date(2026, 6, 8)
-    good = spark.createDataFrame([_event(1, True, 1.0, "c1", "2026-06-08")], LANDED)
-    L.publish_range(good, content, target, new_work_dir(spark, "stage"), day, day)
-    bad = spark.createDataFrame([_event(1, True, -1.0, "c1", "2026-06-08")], LANDED)
-    out = L.publish_range(bad, content, target, new_work_dir(spark, "stage"), day, day).collect()
-    assert all(not r["published"] for r in out)
-    pub = spark.read.parquet(target.path("mart_geo")).collect()
-    assert [r["total_minutes"] for r in pub] == [60]
+    target, day = L.MartTarget(new_work_dir(spark, "marts-test")), dt.date(2025, 4, 8)
+    for hours, published in ((0.25, True), (-0.5, False)):
+        out = L.publish_range(spark.createDataFrame([_play(1, "2025-04-08", long_hours=hours)], LANDED), _titles(spark), target,
+                              new_work_dir(spark, "stage"), day, day).collect()
+        assert {r["published"] for r in out} == {published}
+    assert [r["total_minutes"] for r in spark.read.parquet(target.path("mart_geo")).collect()] == [15]
 
 
 def test_partition_filter_reaches_the_scan(spark):

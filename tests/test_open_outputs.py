@@ -16,7 +16,7 @@ def test_json_attributes_round_trip(spark):
     got = {r["event_id"]: (r["prop_k"], r["props_parsed"]) for r in extract_json(df, "props", "k bigint",
                                                                                    "prop_").collect()}
     assert got[1] == (7, True) and got[2] == (-3, True)
-    assert got[3][0] is None and got[4] == (None, False)
+    assert got[3] == (None, False) and got[4] == (None, False)
     events = jobs.extract_json_attributes(spark, data_dir("sf0.001"))
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/events.parquet")
     assert events.count() == raw.count()
