@@ -232,8 +232,9 @@ FROM t LEFT JOIN top USING (stock_code)
 BASKET_AFFINITY_SQL = f"""
 WITH s AS ({MAIN_SQL}),
 a AS ({ABC_MAIN}),
-o AS (SELECT DISTINCT invoice, customer_id AS cust FROM s
-      WHERE customer_id IS NOT NULL OR invoice NOT IN (SELECT invoice FROM s WHERE customer_id IS NOT NULL)),
+o AS (SELECT DISTINCT invoice, cust FROM (
+        SELECT invoice, customer_id AS cust, count(customer_id) OVER (PARTITION BY invoice) AS known FROM s)
+      WHERE cust IS NOT NULL OR known = 0),
 pi AS (SELECT DISTINCT s.invoice, s.stock_code, a.abc FROM s JOIN a USING (stock_code)),
 l AS (SELECT invoice, stock_code FROM pi WHERE abc = 'C'),
 r AS (SELECT invoice, stock_code AS partner FROM pi WHERE abc = 'A'),
