@@ -355,6 +355,31 @@ def customer_dependence(sales: DataFrame, share: float = 0.5) -> DataFrame:
         .alias("unknown_share"))
 
 
+def dependence_by_class(dependence: DataFrame, abc: DataFrame) -> DataFrame:
+    """How much of each ABC class hangs on single customers."""
+    j = dependence.join(abc.select("stock_code", "abc", "revenue_cents", "total_cents"), "stock_code")
+    dependent = F.sum(F.when(F.col("dependent"), F.col("revenue_cents"))).cast("double")
+    return j.groupBy("abc").agg(
+        F.count(F.lit(1)).alias("items"), F.count_if("dependent").alias("dependent_items"),
+        F.coalesce(F.try_divide(dependent, F.max("total_cents").cast("double")), F.lit(0.0)).alias("dependent_revenue_share"),
+        F.count_distinct(F.when(F.col("dependent"), F.col("top_customer"))).alias("top_customers"),
+        F.count_if("no_known_customer").alias("no_known_items"),
+        # Half of an amount is exactly 0.5 of it in binary too.
+        F.count_if(F.col("unknown_share") > 0.5).alias("mostly_unknown_items"))
+
+
+def purchases_beside(sales: DataFrame, abc: DataFrame, of: str = "C", beside: str = "A") -> DataFrame:
+    """Purchases (invoice and product) of one class, and how many were made in an
+    order that also holds a product of the other."""
+    bought = sales.select("invoice", "stock_code").distinct().join(
+        abc.where(F.col("abc").isin(of, beside)).select("stock_code", "abc"), "stock_code")
+    orders = bought.groupBy("invoice").agg(F.count_if(F.col("abc") == of).alias("_of"), F.count_if(F.col("abc") == beside).alias("_beside"))
+    total = orders.agg(F.coalesce(F.sum("_of"), F.lit(0)).alias("_all"),
+                       F.coalesce(F.sum(F.when(F.col("_beside") > 0, F.col("_of"))), F.lit(0)).alias("_with"))
+    return total.select(F.col("_all").alias(f"{of.lower()}_purchases"), F.col("_with").alias(f"with_{beside.lower()}"),
+                        F.try_divide(F.col("_with").cast("double"), F.col("_all").cast("double")).alias("share"))
+
+
 def basket_affinity(sales: DataFrame, abc: DataFrame, left: str = "C", right: str = "A") -> DataFrame:
     """Joint orders, buyers, confidence and lift for (left-class, right-class) product pairs.
 
@@ -618,6 +643,27 @@ def product_families(products: DataFrame, prefix: int = 5) -> DataFrame:
         F.when(F.col("staying") > 0, F.col("leaving")).otherwise(0).cast("long").alias("leavers_with_sibling"))
 
 
+def family_comparison(products: DataFrame, prefix: int = 5) -> DataFrame:
+    """Products sold in several variants against single products: number, revenue and how many leave."""
+    per = products.groupBy(F.substring("stock_code", 1, prefix).alias("family")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("revenue").cast("decimal(20,2)")).alias("_rev"),
+        F.count_if(F.col("recommendation").isin(*LEAVING)).alias("_leaving"))
+    both = per.groupBy((F.col("_n") >= 2).alias("in_family")).agg(
+        F.sum("_n").alias("items"), F.sum("_rev").cast("double").alias("_rev"), F.sum("_leaving").alias("leaving_items"))
+    tiny = Window.partitionBy()  # at most two rows
+    return both.select(
+        "in_family", "items", (F.col("items") / F.sum("items").over(tiny)).alias("item_share"),
+        F.try_divide(F.col("_rev"), F.sum("_rev").over(tiny)).alias("revenue_share"), "leaving_items",
+        (F.col("leaving_items") / F.col("items")).alias("leaving_share"))
+
+
+def unproven_seasonality(products: DataFrame, seasonality: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Products about to leave that repeat last year's pattern, but with too few orders to prove it."""
+    return (products.where(F.col("recommendation").isin(*LEAVING)).select("stock_code", "recommendation", "revenue")
+            .join(seasonality.where(F.col("corr") >= rules.season_corr), "stock_code")
+            .select("stock_code", "recommendation", "revenue", "corr", "orders_prev", "orders_curr"))
+
+
 def delisting_effect(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Items, revenue and order reach per recommendation, with an 'All' row."""
     p = products.select("stock_code", "recommendation", F.col("revenue").cast("decimal(20,2)").alias("_cents"),

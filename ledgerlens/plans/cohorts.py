@@ -254,6 +254,25 @@ def roi_matrix(curve: DataFrame, max_week: int = 9) -> DataFrame:
     return p.select("channel", "week", *[F.col(str(k)).cast("double").alias(f"roi_w{k}") for k in weeks])
 
 
+def channel_scorecard(monthly: DataFrame, retention: DataFrame, conversion: DataFrame, payback: DataFrame) -> DataFrame:
+    """One line per channel: users, cost and return of the first and latest cohort
+    month, retention, conversion and payback.
+
+    Shares are of users, not means of weekly rates.  The inputs are the monthly
+    economics, weekly retention and conversion and the payback table."""
+    tiny = Window.partitionBy()  # one row per cohort month and channel, later per channel
+    m = monthly.select("*", F.min("month").over(tiny).alias("_first"), F.max("month").over(tiny).alias("_last"))
+    at = lambda end, c: F.max(F.when(F.col("month") == F.col(f"_{end}"), F.col(c))).alias(f"{c}_{end}")
+    per = m.groupBy("channel").agg(F.sum("users").alias("users"), *[at(end, c) for c in ["cac", "roi"] for end in ["first", "last"]])
+    share = lambda df, hit, name: df.groupBy("channel").agg(safe_ratio(F.sum(hit), F.sum("users")).alias(name))
+    paid = payback.groupBy("channel").agg(F.min("payback_week").alias("payback_min"), F.max("payback_week").alias("payback_max"))
+    return (per.join(share(retention, "retained", "retention"), "channel", "left")
+            .join(share(conversion, "buyers", "conversion"), "channel", "left").join(paid, "channel", "left")
+            .select("channel", "users", (F.col("users") / F.sum("users").over(tiny)).alias("user_share"), "cac_first", "cac_last",
+                    (F.try_divide(F.col("cac_last"), F.col("cac_first")) - 1).alias("cac_change"), "roi_first", "roi_last",
+                    "retention", "conversion", "payback_min", "payback_max"))
+
+
 def payback_period(curve: DataFrame) -> DataFrame:
     """First life week with cumulative ROI >= 0, and the ROI of the latest week."""
     return curve.groupBy("channel", "week").agg(

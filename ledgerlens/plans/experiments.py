@@ -18,6 +18,7 @@ from ledgerlens.functions.columns import first_by_time
 from ledgerlens.functions.stats import binomial_half_cdf, normal_p_value, t_crit_975, t_p_value
 from ledgerlens.operators.ordered import exact_quantiles
 from ledgerlens.operators.relational import centred_mean, date_bounds
+from ledgerlens.plans.funnels import STEPS
 
 CONTROL, TEST = "control", "test"
 DEPOSITS = ["first_deposit", "second_deposit"]
@@ -158,6 +159,66 @@ def _z_columns(n_c: Column, n_t: Column, s_c: Column, s_t: Column) -> tuple[Colu
     return rate_c, rate_t, z
 
 
+def pooled_z(n_c: Column, n_t: Column, s_c: Column, s_t: Column) -> Column:
+    """Pooled z statistic of two shares from sizes and successes; null where undefined."""
+    return _z_columns(n_c, n_t, s_c, s_t)[2]
+
+
+def _compared_rates(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rates, their difference in points and the pooled z, from ``_nc``, ``_nt`` (users of
+    each arm) and ``_sc``, ``_st`` (successes); null where an arm has no users."""
+    n_c, n_t = F.nullif("_nc", F.lit(0)), F.nullif("_nt", F.lit(0))
+    rate_c, rate_t, z = _z_columns(n_c, n_t, F.col("_sc"), F.col("_st"))
+    return df.select(*keys, "_nc", "_nt", rate_c.alias("rate_control"), rate_t.alias("rate_test"),
+                     (100.0 * (rate_t - rate_c)).alias("diff_pp"), z.alias("z"))
+
+
+def _arm_counts(weight: Column, hit: Column) -> list[Column]:
+    """Users and successes of each arm, weighted."""
+    arm = lambda group, cond: F.coalesce(F.sum(F.when((F.col("test_group") == group) & cond, weight)), F.lit(0))
+    return [arm(CONTROL, F.lit(True)).alias("_nc"), arm(TEST, F.lit(True)).alias("_nt"),
+            arm(CONTROL, hit).alias("_sc"), arm(TEST, hit).alias("_st")]
+
+
+def conversion_between_steps(events: DataFrame) -> DataFrame:
+    """Conversion from every onboarding step to every later one, per arm.
+
+    Users shrink to the combinations of arm and steps reached (a few hundred rows
+    at any size), and the pairs of steps are formed from those."""
+    reached = [(F.count_if(F.col("event_name").isin(*names)) > 0).alias(f"_s{no}") for no, _, names in STEPS]
+    users = events.groupBy("user_id").agg(F.min("test_group").alias("test_group"), F.max("test_group").alias("_g1"), *reached)
+    combos = (users.where(F.col("test_group") == F.col("_g1"))
+              .groupBy("test_group", *[f"_s{no}" for no, _, _ in STEPS]).agg(F.count(F.lit(1)).alias("_users")))
+    pairs = [(b, g, base, goal) for b, base, _ in STEPS for g, goal, _ in STEPS if b < g]
+    stacked = combos.select("test_group", "_users", F.explode(F.array(*[
+        F.struct(F.lit(b).alias("_b"), F.lit(g).alias("_g"), F.col(f"_s{b}").alias("_from"), F.col(f"_s{g}").alias("_hit"))
+        for b, g, _, _ in pairs])).alias("p")).select("test_group", "_users", "p.*").where("_from")
+    counts = stacked.groupBy("_b", "_g").agg(*_arm_counts(F.col("_users"), F.col("_hit")))
+    fixed = events.sparkSession.createDataFrame(pairs, "_b int, _g int, base string, goal string")
+    out = _compared_rates(fixed.join(counts, ["_b", "_g"], "left").fillna(0, ["_nc", "_nt", "_sc", "_st"]),
+                          ["_b", "_g", "base", "goal"])
+    lift = F.when(F.col("rate_control") != 0, 100.0 * (F.col("rate_test") / F.col("rate_control") - 1))
+    return (out.withColumn("p_value", normal_p_value(F.col("z"))).orderBy("_b", "_g")
+            .select("base", "goal", F.col("_nc").alias("base_control"), F.col("_nt").alias("base_test"), "rate_control",
+                    "rate_test", "diff_pp", lift.alias("lift_pct"), "p_value"))
+
+
+FIRST_PURCHASE_ATTRIBUTES = ["risk_level", "asset", "platform", "country_code"]
+
+
+def repeat_deposit_by_first_purchase(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Second-deposit conversion per arm by what each user's first asset purchase looked like."""
+    first = (events.where(F.col("event_name") == "asset_purchase").groupBy("user_id")
+             .agg(*[first_by_time("event_ts", a).alias(a) for a in FIRST_PURCHASE_ATTRIBUTES]))
+    stacked = first.join(users.select("user_id", "test_group", "has_second_deposit"), "user_id").select(
+        "test_group", "has_second_deposit", F.explode(F.array(*[
+            F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in FIRST_PURCHASE_ATTRIBUTES])).alias("a"))
+    counts = stacked.groupBy("a.attribute", "a.value").agg(*_arm_counts(F.lit(1), F.col("has_second_deposit")))
+    out = _compared_rates(counts, ["attribute", "value"])
+    return out.select("attribute", "value", F.col("_nc").alias("n_control"), F.col("_nt").alias("n_test"), "rate_control",
+                      "rate_test", "diff_pp", "z", normal_p_value(F.col("z"), "larger").alias("p_value"))
+
+
 def proportion_ztest(users: DataFrame, success: str = "has_first_deposit") -> DataFrame:
     """Pooled z test: two-sided overall, one-sided (test > control) per platform."""
     stacked = users.select("test_group", F.col(success).cast("int").alias("_s"), F.explode(F.array(

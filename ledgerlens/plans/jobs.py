@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.relational import calendar, date_bounds
 from ledgerlens.plans import assortment as A
@@ -231,6 +233,14 @@ def line_duplicate_profile(spark, base):
     return R.line_duplicate_profile(_lines(spark, base))
 
 
+def repeated_lines_by_product(spark, base):
+    return R.repeated_lines_by_product(_lines(spark, base))
+
+
+def order_value_distribution(spark, base):
+    return R.order_value_distribution(_job(spark, base).main_sales)
+
+
 def line_time_coverage(spark, base):
     return R.line_time_coverage(_lines(spark, base))
 
@@ -332,6 +342,16 @@ def customer_dependence(spark, base):
     return A.customer_dependence(_job(spark, base).main_sales)
 
 
+def customer_dependence_by_class(spark, base):
+    job = _job(spark, base)
+    return A.dependence_by_class(A.customer_dependence(job.main_sales), job.abc)
+
+
+def c_purchases_beside_a(spark, base):
+    job = _job(spark, base)
+    return A.purchases_beside(job.main_sales, job.abc)
+
+
 def basket_affinity(spark, base):
     return _job(spark, base).affinity
 
@@ -360,6 +380,15 @@ def product_families(spark, base):
     return A.product_families(_job(spark, base).product_table)
 
 
+def family_comparison(spark, base):
+    return A.family_comparison(_job(spark, base).product_table)
+
+
+def unproven_seasonality(spark, base):
+    job = _job(spark, base)
+    return A.unproven_seasonality(job.product_table, job.seasonality)
+
+
 def delisting_effect(spark, base):
     job = _job(spark, base)
     return A.delisting_effect(job.product_table, job.main_sales)
@@ -500,6 +529,26 @@ def roi_matrix(spark, base):
     return C.roi_matrix(cumulative_roi(spark, base))
 
 
+def channel_roi_year(spark, base, channel: str = "socialfeed"):
+    """Return of one channel's cohorts over 364 days; the table of cohorts by life week
+    is also written, to a fresh folder."""
+    p = _profiles(spark, base).where(F.col("channel") == channel)
+    cac = C.cac_allocation(p, _read(spark, base, "ad_costs"))
+    curve = materialize(C.cumulative_roi(p, cac, _lifetimes(spark, base, p), replace(C.DEFAULT_SETTINGS, roi_max_days=364)))
+    path = new_work_dir(spark, "roi-by-life-week")
+    C.roi_matrix(curve, max_week=31).drop("channel").write.parquet(path)
+    log.info("wrote the return of %s by cohort and life week to %s", channel, path)
+    return curve.drop("channel")
+
+
+def channel_scorecard(spark, base):
+    p = _profiles(spark, base)
+    visits, costs, lifetimes = _read(spark, base, "visits"), _read(spark, base, "ad_costs"), _lifetimes(spark, base, p)
+    cac = C.cac_allocation(p, costs)
+    return C.channel_scorecard(C.monthly_unit_economics(p, cac, lifetimes), C.window_retention(p, visits),
+                               C.cohort_conversion(p, lifetimes), C.payback_period(C.cumulative_roi(p, cac, lifetimes)))
+
+
 def payback_period(spark, base):
     return C.payback_period(cumulative_roi(spark, base))
 
@@ -562,6 +611,14 @@ def conversion_lift(spark, base):
     return X.conversion_lift(_users(spark, base))
 
 
+def conversion_between_steps(spark, base):
+    return X.conversion_between_steps(_ab(spark, base))
+
+
+def repeat_deposit_by_first_purchase(spark, base):
+    return X.repeat_deposit_by_first_purchase(_ab(spark, base), _users(spark, base))
+
+
 def proportion_ztest(spark, base):
     return X.proportion_ztest(_users(spark, base))
 
@@ -617,6 +674,34 @@ def extract_json_attributes(spark, base):
     return K.event_attributes(_read(spark, base, "events"))
 
 
+# ---- marketplace -------------------------------------------------------------------------------
+
+def _market_users(spark, base):
+    return K.dated_users(_read(spark, base, "market_users"))
+
+
+def marketplace_growth_review(spark, base):
+    """Growth per channel and half-year; users without a readable registration date
+    are set aside in a fresh folder."""
+    users = _market_users(spark, base)
+    path = new_work_dir(spark, "users-without-date")
+    users.where(F.col("registered").isNull()).write.parquet(path)
+    log.info("users without a readable registration date are in %s", path)
+    return K.growth_review(K.users_with_orders(users, _read(spark, base, "market_orders")), _read(spark, base, "market_costs"))
+
+
+def conversion_change_drivers(spark, base):
+    return K.conversion_change_drivers(K.users_with_orders(_market_users(spark, base), _read(spark, base, "market_orders")))
+
+
+def checkout_funnel_by_category(spark, base):
+    return K.checkout_funnel(_read(spark, base, "market_events"), _read(spark, base, "market_products"))
+
+
+def first_purchase_bonus_test(spark, base):
+    return K.bonus_test(_market_users(spark, base), _read(spark, base, "market_orders"))
+
+
 # ---- onboarding funnels ------------------------------------------------------------------------
 
 def _app(spark, base):

@@ -19,6 +19,7 @@ from ledgerlens.functions.columns import (
 from ledgerlens.operators.matching import closed_purchases, match_cancellations
 from ledgerlens.operators.ordered import exact_quantiles, running_total
 from ledgerlens.operators.profile import copies, describe, null_profile
+from ledgerlens.session import materialize
 
 LINE_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
                 "customer_id", "country"]
@@ -344,6 +345,38 @@ def line_duplicate_profile(lines: DataFrame, start=DEFAULT_PERIODS.prev_start,
                       .alias("in_periods"))
 
 
+def repeated_lines_by_product(lines: DataFrame) -> DataFrame:
+    """Codes that carry exactly repeated lines, and their share of all surplus copies."""
+    per = materialize(copies(lines.select(*LINE_COLUMNS)).groupBy("stock_code").agg(
+        F.sum("_copies").alias("line_count"), F.sum(F.col("_copies") - 1).alias("surplus")).where("surplus > 0"))
+    total = per.agg(F.sum("surplus").alias("n")).first()["n"]
+    return per.select("stock_code", "line_count", "surplus", (F.col("surplus") / F.lit(total)).alias("surplus_share"))
+
+
+def order_value_distribution(sales: DataFrame, bins: int = 20) -> DataFrame:
+    """Equal-width histogram and exact quartiles of order totals per country.
+
+    Totals are whole cents, reduced to counts per country and amount; an order's
+    bin is an integer division, so no edge depends on rounding."""
+    totals = sales.groupBy("country", "invoice").agg((F.sum(line_cents("quantity", "price")) * 100).cast("long").alias("_cents"))
+    counts = materialize(totals.groupBy("country", "_cents").agg(F.count(F.lit(1)).alias("_n")))
+    span = counts.groupBy("country").agg(F.min("_cents").alias("_lo"), F.max("_cents").alias("_hi"))
+    quartiles = exact_quantiles(counts, "_cents", [0.25, 0.5, 0.75], keys=["country"], weight="_n").groupBy(F.col("country").alias("_c")).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q") / 100)).alias(name) for p, name in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]])
+    # A null country is its own group, so the sides meet null-safely.
+    spans = materialize(span.join(quartiles, span["country"].eqNullSafe(quartiles["_c"])).drop("_c"))
+    bounds = spans.select(F.col("country").alias("_c"), "_lo", "_hi")
+    bin_no = F.when(F.col("_lo") == F.col("_hi"), 1).otherwise(
+        F.least(F.expr(f"(_cents - _lo) * {bins} div nullif(_hi - _lo, 0)") + 1, F.lit(bins))).cast("int")
+    filled = (counts.join(bounds, counts["country"].eqNullSafe(bounds["_c"])).groupBy("_c", bin_no.alias("_bin"))
+              .agg(F.sum("_n").alias("orders")))
+    grid = spans.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    edge = lambda k: (F.col("_lo") * bins + k * (F.col("_hi") - F.col("_lo"))) / (100 * bins)
+    return (grid.join(filled, grid["country"].eqNullSafe(filled["_c"]) & (grid["bin_no"] == filled["_bin"]), "left")
+            .select("country", "bin_no", edge(F.col("bin_no") - 1).alias("lower"), edge(F.col("bin_no")).alias("upper"),
+                    F.coalesce("orders", F.lit(0)).alias("orders"), "q1", "median", "q3"))
+
+
 def line_describe(lines: DataFrame) -> DataFrame:
     return describe(lines, {"quantity": F.col("quantity"), "price": F.col("price"),
                             "revenue": F.col("quantity") * F.col("price")})
