@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Frees the shuffle files of a query on all executors' disks as soon as it ends.
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
                   shuffle_partitions: int | None = None,
@@ -67,11 +70,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate once as Parquet in the shared folder and read it back.
 
     Later steps read the table instead of repeating the work, only the columns
-    they need, and a lost executor costs no more than the tasks it ran.
+    they need, and a lost executor costs no more than the tasks it ran.  The shuffle
+    files behind the table are freed once it is written.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    before = spark.conf.get(FREE_SHUFFLE_FILES, "false")
+    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
