@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.carried_texts import compressed, restored
 from ledgerlens.llm.near_duplicates import verified_links
 from ledgerlens.session import stored
 
@@ -63,7 +64,7 @@ def _last_bytes(signature: np.ndarray) -> np.ndarray:
 
 
 def in_order(docs: DataFrame) -> DataFrame:
-    """Deal documents into ranges of doc_id, each followed by the document that
+    """Deal documents, their texts compressed, into ranges of doc_id, each followed by the document that
     comes after it (the first one after the last), marked ``ahead``.
 
     Range bounds and the ranges' first ids are all that the driver sees.
@@ -71,6 +72,7 @@ def in_order(docs: DataFrame) -> DataFrame:
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
     place = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("doc_id"))) if bounds else F.lit(0)
+    docs = compressed(docs)
     placed = docs.select("doc_id", "text", place.alias("range"))
     firsts = [tuple(r) for r in placed.where("doc_id is not null").groupBy("range").agg(F.min("doc_id")).orderBy("range").collect()]
     follower = {doc_id: firsts[i - 1][0] for i, (_, doc_id) in enumerate(firsts)}
@@ -101,7 +103,7 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for at, ahead, doc_id, text in batch.itertuples(index=False, name=None):
-                text = text or ""
+                text = restored(text)
                 own = _last_bytes(minima(shingle_hashes(text)))
                 if before and before[0] == at:
                     _, last_id, last_text, last = before

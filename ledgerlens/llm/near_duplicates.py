@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.carried_texts import compressed, restored
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import stored
 
@@ -135,14 +136,14 @@ def verified_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
                .select(F.col("a").alias("doc_id"), "hub", F.pmod(F.xxhash64("a"), F.col("blocks")).alias("block"), F.lit(1).alias("part")))
     hubs = spread.select(F.col("hub").alias("doc_id"), "hub",
                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("part"))
-    rows = members.unionByName(hubs).join(docs.select("doc_id", "text"), "doc_id")
+    rows = members.unionByName(hubs).join(compressed(docs), "doc_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, hub, own = _WordHashes(), None, None
         for batch in batches:
             found = []
             for doc_id, at, part, text in zip(batch["doc_id"], batch["hub"], batch["part"], batch["text"]):
-                s = shingle_set(text, words, hashes)
+                s = shingle_set(restored(text), words, hashes)
                 if part == 0:
                     hub, own = at, s
                     continue
@@ -197,7 +198,7 @@ def peer_links(placed: DataFrame, docs: DataFrame, words: int, percent: int) ->
     rows = (placed.join(apart, "hub").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("doc_id", "component", "own", "hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-            .join(docs.select("doc_id", "text"), "doc_id"))
+            .join(compressed(docs), "doc_id"))
 
     def links(key: tuple, block: list[tuple]) -> list[tuple[int, int]]:
         _, i, j = key
@@ -213,7 +214,7 @@ def peer_links(placed: DataFrame, docs: DataFrame, words: int, percent: int) ->
                 if now != key:
                     found += links(key, block) if block else []
                     key, block = now, []
-                block.append((own, doc_id, component, shingle_set(text, words, hashes)))
+                block.append((own, doc_id, component, shingle_set(restored(text), words, hashes)))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
         if block:
             yield pd.DataFrame(links(key, block), columns=["a", "b"], dtype="int64")
