@@ -10,15 +10,17 @@ estimate.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.carried_texts import compressed, restored
-from ledgerlens.llm.near_duplicates import verified_links
+from ledgerlens.llm.near_duplicates import PEER_BLOCK, _block_links, shingle_set, verified_links
+from ledgerlens.llm.near_duplicates import _WordHashes as WordHashes
 from ledgerlens.session import stored
 
 PERMUTATIONS, SHINGLE = 96, 6
@@ -28,6 +30,9 @@ _SEED = np.random.default_rng(20_011)
 _FACTOR = (_SEED.integers(0, 1 << 31, PERMUTATIONS, np.uint32) * 2 + 1)[:, None]
 _SHIFT = _SEED.integers(0, 1 << 32, PERMUTATIONS, np.uint32)[:, None]
 _CHUNK = 4096
+#: Slots in which word shingles are counted; a full byte stands for any larger number.
+SLOTS = 64
+_COUNTS = np.dtype([("n", "<i8"), ("slots", "u1", SLOTS)])
 
 
 def shingle_hashes(text: str) -> np.ndarray:
@@ -119,18 +124,134 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
              "near_edited double, near_next double")
 
 
+def word_counts(docs: DataFrame, words: int) -> DataFrame:
+    """Of every text with words: doc_id, set_hash of its word shingles, and
+    ``counts``, their number and how many fall into each of ``SLOTS`` slots."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            out = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                s = shingle_set(text, words, hashes)
+                if len(s):
+                    slots = np.minimum(np.bincount((s % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS), 255)
+                    out.append((doc_id, xxhash.xxh3_128_digest(s.tobytes()), np.array((len(s), slots), _COUNTS).tobytes()))
+            yield pd.DataFrame(out, columns=["doc_id", "set_hash", "counts"])
+
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(run, "doc_id long, set_hash binary, counts binary")
+
+
+def may_match(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these counts can be ``percent`` alike: they share no more than the smaller count of each slot."""
+    slots = [np.where(x["slots"] == 255, np.iinfo(np.int32).max, x["slots"].astype(np.int64)) for x in (a, b)]
+    both = np.minimum(np.minimum(*slots).sum(axis=-1), np.minimum(a["n"], b["n"]))
+    return 100 * both >= percent * (a["n"] + b["n"] - both)
+
+
+def _peers_in_blocks(members: DataFrame, contents: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    """Bring the seeking members of each hub together with all its members, a block of each at a time.
+
+    Takes members (hub, doc_id, seeks) and contents (doc_id, content);
+    ``compare`` gets a hub and two lists of (doc_id, content) in order of doc_id.
+    """
+    blocks = (members.groupBy("hub").agg(F.ceil(F.sum(F.col("seeks").cast("int")) / PEER_BLOCK).alias("seeking"),
+                                         F.ceil(F.count(F.lit(1)) / PEER_BLOCK).alias("all"), F.count(F.lit(1)).alias("n"))
+              .where("seeking > 0 and n > 1").drop("n"))
+    placed = members.join(blocks, "hub")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    rows = (placed.where("seeks").select("hub", own("seeking").alias("i"), every("all").alias("j"), F.lit(0).alias("side"), "doc_id")
+            .unionByName(placed.select("hub", every("seeking").alias("i"), own("all").alias("j"), F.lit(1).alias("side"), "doc_id"))
+            .join(contents, "doc_id"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [c.split()[0] for c in schema.split(", ")]
+        key, sides = None, ([], [])
+        for batch in batches:
+            found = []
+            for *now, side, doc_id, content in batch.itertuples(index=False, name=None):
+                if now != key:
+                    found += compare(key[0], *sides) if all(sides) else []
+                    key, sides = now, ([], [])
+                sides[side].append((doc_id, content))
+            yield pd.DataFrame(found, columns=columns)
+        if all(sides):
+            yield pd.DataFrame(compare(key[0], *sides), columns=columns)
+
+    return (rows.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "side", "doc_id")
+            .select("hub", "i", "j", "side", "doc_id", "content").mapInPandas(run, schema))
+
+
+def peers_by_counts(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """The members that can match another one of their hub, judged by their counts."""
+    def compare(hub: int, seeking: list[tuple], others: list[tuple]) -> list[tuple]:
+        (a_ids, a), (b_ids, b) = ((np.array([r[0] for r in rows]), np.frombuffer(b"".join(r[1] for r in rows), _COUNTS)) for rows in (seeking, others))
+        seen = np.zeros(len(b), bool)
+        found = []
+        for doc_id, own in zip(a_ids, a):
+            near = (b_ids < doc_id) & may_match(own, b, percent)
+            seen |= near
+            found += [(hub, int(doc_id), True)] if near.any() else []
+        return found + [(hub, int(i), False) for i in b_ids[seen]]
+
+    found = _peers_in_blocks(members, counts.select("doc_id", F.col("counts").alias("content")), compare, "hub long, doc_id long, seeks boolean")
+    return found.groupBy("hub", "doc_id").agg(F.max("seeks").alias("seeks"))
+
+
+def peer_matches(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each seeking member the smallest similar one (a, b) of every block of its hub."""
+    def compare(_: int, seeking: list[tuple], others: list[tuple]) -> list[tuple]:
+        hashes = WordHashes()
+        left, right = ([(doc_id, side, shingle_set(restored(text), words, hashes)) for doc_id, text in rows]
+                       for side, rows in enumerate((seeking, others)))
+        return [(a, b) for a, b in _block_links(left, right, percent) if b < a]
+
+    return _peers_in_blocks(members, compressed(docs).withColumnRenamed("text", "content"), compare, "a long, b long")
+
+
 def similar_documents(prints: DataFrame, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Join fingerprints by their bands and verify the Jaccard similarity of the texts.
 
-    Takes doc_id and fingerprint; returns (doc_id, similar_to) for documents whose
-    word shingles are ``percent`` like those of a smaller id with an equal band.
-    Documents with equal fingerprints go through the join once.
+    Takes doc_id and fingerprint; returns (doc_id, similar_to), the smallest id
+    with an equal band whose word shingles are ``percent`` like the document's.
+    Texts without words are similar to nothing.
+
+    Documents with equal fingerprints and shingles go through the join once.
+    Those of a band are compared with its smallest id first, the hub; only where
+    that fails are they compared with each other.
     """
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    counts = stored(word_counts(docs, words), "word-counts")
+    known = prints.select("doc_id", "fingerprint").join(counts.select("doc_id", "set_hash"), "doc_id")
+    classes = stored(known.groupBy("fingerprint", "set_hash").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n")), "print-classes")
     width = 2 * BAND
     band = F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND - 1)),
                        lambda i: F.xxhash64(i, F.col("fingerprint").substr(i * width + 1, F.lit(width))))
-    banded = classes.select("doc_id", F.explode(band).alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = stored(banded.join(hubs, "band").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct(), "print-pairs")
-    return verified_links(pairs, docs, words, percent).groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("similar_to"))
+    banded = classes.select(F.col("class_id").alias("doc_id"), F.explode(band).alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    grouped = stored(banded.join(hubs, "band").where("doc_id != hub").select("doc_id", "hub").distinct(), "print-pairs")
+
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(may_match(*(np.frombuffer(b"".join(x), _COUNTS) for x in (a, b)), percent))
+
+    own, other = (counts.select(F.col("doc_id").alias(c), F.col("counts").alias(f"{c}_counts")) for c in "ab")
+    pairs = stored(grouped.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).join(own, "a").join(other, "b")
+                   .where(possible("a_counts", "b_counts")).select("a", "b"), "possible-pairs")
+    links = stored(verified_links(pairs, docs, words, percent), "print-links")
+
+    # All other members of a hub have larger ids than the hub itself.
+    best = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("best"))
+    members = grouped.join(best, "doc_id", "left").select("hub", "doc_id", (F.col("best").isNull() | (F.col("best") > F.col("hub"))).alias("seeks"))
+    peers = stored(peers_by_counts(members, counts, percent), "print-peers")
+    more = stored(peer_matches(peers, docs, words, percent), "peer-links")
+    found = links.unionByName(more).groupBy(F.col("a").alias("class_id")).agg(F.min("b").alias("similar_to"))
+
+    copies = (known.join(classes.where("n > 1").select("fingerprint", "set_hash", "class_id"), ["fingerprint", "set_hash"])
+              .where("doc_id != class_id").select("doc_id", "class_id"))
+    return (found.select(F.col("class_id").alias("doc_id"), "similar_to")
+            .unionByName(copies.join(found, "class_id", "left").select("doc_id", F.coalesce("similar_to", "class_id").alias("similar_to"))))

@@ -127,6 +127,28 @@ def test_fingerprints_follow_the_next_document(docs, texts, empty):
     assert fingerprints.fingerprint_neighbours(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [512, 3])
+def test_similar_documents_equal_brute_force(spark, empty, block, monkeypatch):
+    monkeypatch.setattr(fingerprints, "PEER_BLOCK", block)
+    rng = random.Random(5)
+    texts = [None, "", "", "X" * 500, "X" * 600, "X" * 600]
+    for _ in range(6):
+        # Made-up near copies: the first of a group is far from most others, which are near each other.
+        words = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(300)]
+        tails = [[rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n)] for n in (45, 45, 8, 8, 8, 30, 30)]
+        near = [" ".join(words + tail) for tail in tails]
+        texts += [*near, near[0], near[3], near[3]]
+    sets = [near_duplicates.shingle_set(t, 5, near_duplicates._WordHashes()) for t in texts]
+    expected = {}
+    for a, s in enumerate(sets):
+        alike = [b for b in range(a) if len(s) and 100 * len(np.intersect1d(s, sets[b])) >= 80 * len(np.union1d(s, sets[b]))]
+        expected |= {a: alike[0]} if alike else {}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = fingerprints.fingerprint_neighbours(docs)
+    assert {r["doc_id"]: r["similar_to"] for r in fingerprints.similar_documents(prints, docs).collect()} == expected
+    assert fingerprints.similar_documents(fingerprints.fingerprint_neighbours(empty), empty).count() == 0
+
+
 def test_license_places(spark):
     rows = [(1, "Under the MIT license, as said: under\nthe MIT License"), (2, "mit under the license"), (3, None),
             (4, "word " * 500 + "Licensed under the Apache License, Version 2.0"), (5, "CC-BY-NC")]
