@@ -24,8 +24,8 @@ from ledgerlens.llm.near_duplicates import _WordHashes as WordHashes
 from ledgerlens.session import stored
 
 PERMUTATIONS, SHINGLE = 96, 6
-#: Coordinates in a band: 16 bands miss one pair in 2,000 at similarity 0.85, the least that texts with the word overlap asked for have.
-BAND = 6
+#: Coordinates in a band: 24 bands miss three pairs in a million at similarity 0.8.
+BAND = 4
 _SEED = np.random.default_rng(20_011)
 _FACTOR = (_SEED.integers(0, 1 << 31, PERMUTATIONS, np.uint32) * 2 + 1)[:, None]
 _SHIFT = _SEED.integers(0, 1 << 32, PERMUTATIONS, np.uint32)[:, None]

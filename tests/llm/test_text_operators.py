@@ -127,6 +127,11 @@ def test_fingerprints_follow_the_next_document(docs, texts, empty):
     assert fingerprints.fingerprint_neighbours(empty).count() == 0
 
 
+def test_bands_find_pairs_at_the_threshold():
+    equal = np.random.default_rng(1).random((20_000, fingerprints.PERMUTATIONS // fingerprints.BAND, fingerprints.BAND)) < 0.8
+    assert equal.all(axis=2).any(axis=1).mean() > 0.9995
+
+
 @pytest.mark.parametrize("block", [512, 3])
 def test_similar_documents_equal_brute_force(spark, empty, block, monkeypatch):
     monkeypatch.setattr(fingerprints, "PEER_BLOCK", block)
