@@ -75,6 +75,6 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_by_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best documents for the key terms of every twentieth document."""
+    """The ten best documents for the whole text of every twentieth document."""
     docs = _documents(spark, folder)
     return keyword_search.search(docs, docs.where("doc_id % 20 = 0"))

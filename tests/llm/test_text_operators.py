@@ -179,11 +179,12 @@ def test_search_equals_brute_force(docs, texts, empty, shard_docs, monkeypatch):
     counts = [Counter(license_notices.split_words(t)) for t in texts]
     df, mean = Counter(w for c in counts for w in c), sum(sum(c.values()) for c in counts) / len(texts)
     idf = lambda w: math.log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5))
-    found = keyword_search.search(docs, docs.where("doc_id % 20 = 0"), k=5, terms=1000).toPandas()
+    found = keyword_search.search(docs, docs.where("doc_id % 20 = 0"), k=5).toPandas()
     for query in range(0, len(texts), 20):
         scores = [sum(idf(w) * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in counts[query] if df[w] > 1) for c in counts]
         expected = sorted((s for s in scores if s), reverse=True)[:5]
         assert np.allclose(found[found["query_id"] == query].sort_values("rank")["score"], expected)
+    assert max(len(c) for c in counts[::20]) > 32
     assert keyword_search.search(empty, empty).count() == 0
 
 
