@@ -19,9 +19,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Ten signs or more with a digit among them, or whatever a secret's name is given.
+#: Ten signs or more with a digit among them, whatever a secret's name is given, or the password of a URL.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{10,}={0,2}")
-ASSIGNED = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?([^\s\"']{6,})")
+ASSIGNED = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)(?:[_-][a-z0-9]+)*[\"']?\s*[:=]\s*[\"']?([^\s\"']{6,})")
+IN_URL = re.compile(r"://[^\s/:@]*:([^\s/]+)@")
 NAMES = re.compile(r"(?i)(password|passwd|pwd|secret|token|key|credential|auth)")
 #: Beginnings that issuers give their keys.
 ISSUED = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}$|gh[opsu]_[A-Za-z0-9]{36}$|sk_live_[A-Za-z0-9]{16,}$|xox[abps]-[A-Za-z0-9-]{10,}$|AIza[A-Za-z0-9_-]{35}$")
@@ -52,11 +53,11 @@ def finding_features(value: str, before: str, after: str, path: str | None, dict
             float(bool(PLACEHOLDER.search(value)))]
 
 
-def _rule(value: str, before: str) -> int:
-    """1 and 0 where the form settles whether it is a secret, else -1."""
+def _rule(value: str, before: str, named: bool = False) -> int:
+    """1 and 0 where the form settles whether it is a secret, else -1; ``named``: it stands where only a secret does."""
     if PLACEHOLDER.search(value):
         return 0
-    if ISSUED.match(value) or (NAMES.search(before[-24:]) and before.rstrip(" \"'")[-1:] in ("=", ":")):
+    if named or ISSUED.match(value) or (NAMES.search(before[-24:]) and before.rstrip(" \"'")[-1:] in ("=", ":")):
         return 1
     return 0 if value.isdigit() or before[-1:] in ("@", "/") or not re.search(r"[0-9].*[0-9]", value) else -1
 
@@ -84,13 +85,15 @@ def find_candidates(docs: DataFrame, dictionary: frozenset[str], path: str | Non
         for text, where in zip(texts, paths):
             text = text or ""
             spans = {m.span() for m in CANDIDATE.finditer(text)} if re.search("[0-9]", text) else set()
-            spans |= {m.span(1) for m in ASSIGNED.finditer(text)} if NAMES.search(text) else set()
+            named = {m.span(1) for m in ASSIGNED.finditer(text)} if NAMES.search(text) else set()
+            named |= {m.span(1) for m in IN_URL.finditer(text)} if "://" in text else set()
+            spans |= named
             rows, end = [], -1
             for a, b in sorted(spans, key=lambda s: (s[0], -s[1])):
                 if a < end:
                     continue
                 end, value, before, after = b, text[a:b], text[max(0, a - 40):a], text[b:b + 20]
-                rows.append({"start": a, "length": b - a, "value": value, "rule": _rule(value, before),
+                rows.append({"start": a, "length": b - a, "value": value, "rule": _rule(value, before, (a, b) in named),
                              "features": finding_features(value, before, after, where, dictionary)})
             out.append(rows)
         return pd.Series(out, dtype=object)

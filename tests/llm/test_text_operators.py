@@ -212,6 +212,15 @@ def test_secrets_are_covered_and_numbers_stay(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_named_secrets_and_url_passwords_are_candidates(spark):
+    # Made-up credentials.
+    lines = {"DB_PASSWORD=hunter2!": "hunter2!", "db_password: correct-horse": "correct-horse", 'client_secret = "Qwertyuiopas"': "Qwertyuiopas",
+             "auth_token=abcdefghijklmnop": "abcdefghijklmnop", "SECRET_KEY_BASE=plainwords": "plainwords", "postgres://bob:hunter2!@db/x": "hunter2!"}
+    docs = spark.createDataFrame([(i, f"set {line} here") for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {(r["doc_id"], r["value"]) for r in secrets.find_secrets(docs).where("is_secret").collect()}
+    assert found == set(enumerate(lines.values()))
+
+
 def test_classifiers_without_labels(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert toxicity.toxicity_scores(docs, labels).where("predicted = 1").count() == 0
