@@ -1,9 +1,13 @@
 """Pack documents into training sequences next to documents they resemble.
 
-Documents are dealt into shards of a fixed mean size, so that work and memory
-per shard stay the same at any corpus size.  Each shard has an inverted index
-with BM25 weights over token ids.  A seed document opens a window; the index
-returns its best unused neighbours, which fill the window in that order.  The
+Documents are put in order of a few tokens drawn from each, rare ones more
+often, in the same way for all; those that share content draw the same tokens
+and come to stand together.  Stretches of equal size of that order are the
+shards, so that work and memory per shard stay the same at any corpus size and
+a large group of copies fills several.  Each shard has an inverted index with
+BM25 weights over token ids, rarity being that of the whole corpus.  A seed
+document opens a window; its unused neighbours fill the window, best first, until
+it is full or none are left.  The
 last one is cut where the window ends and its rest stays available, so only
 the last window of a shard is padded.  A document longer than a window fills
 whole windows first and takes part with what is left.
@@ -22,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_pairs import SPLIT_PATTERN
+from ledgerlens.operators.ordered import running_total
+from ledgerlens.session import stored
 
-#: Mean number of documents in a shard.
-SHARD_DOCS = 1000
-#: Best-weighted tokens of a seed that are looked up, and neighbours taken from one look-up.
-QUERY_TOKENS, NEIGHBOURS = 24, 16
+#: Documents in a shard, and tokens drawn from each to put them in order.
+SHARD_DOCS, DRAWN = 1000, 3
 K1, B = 1.2, 0.75
 #: Stretches of text whose ids a worker remembers.
 _KEPT = 300_000
@@ -109,10 +113,41 @@ def tokenized_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, w
     return docs.select("doc_id", encode("text").alias("f")).select("doc_id", "f.*")
 
 
+def token_rarity(coded: DataFrame, size: int) -> np.ndarray:
+    """Inverse document frequency of every token id below ``size``; 0 for one that a single document holds."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        df = np.zeros(size, np.int64)
+        for batch in batches:
+            for rest in batch["rest"]:
+                df[np.unique(np.frombuffer(rest, "<u4"))] += 1
+        held = np.flatnonzero(df)
+        yield pd.DataFrame({"token": held, "df": df[held]})
+
+    # One row per token id, so the vocabulary bounds what comes back.
+    found = coded.select("rest").mapInPandas(count, "token long, df long").groupBy("token").agg(F.sum("df").alias("df")).toPandas()
+    df, rows = np.zeros(size), coded.count()
+    df[found["token"].to_numpy(np.int64)] = found["df"]
+    return np.where(df > 1, np.log(1 + (rows - df + 0.5) / (df + 0.5)), 0)
+
+
+def content_shards(coded: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """doc_id and shard of every document with an id, those with shared content together."""
+    # The least of these draws falls on a token with a chance in proportion to its rarity.
+    draws = np.random.default_rng(7).exponential(size=(DRAWN, len(rarity))) / np.maximum(rarity, 1e-9)
+
+    @F.pandas_udf("array<int>")
+    def drawn(rests: pd.Series) -> pd.Series:
+        ids = (np.frombuffer(rest, "<u4") for rest in rests)
+        return pd.Series([own[draws[:, own].argmin(axis=1)].astype(np.int32) if len(own) else np.zeros(DRAWN, np.int32) for own in ids], dtype=object)
+
+    keyed = coded.where("doc_id is not null").select("doc_id", drawn("rest").alias("drawn"))
+    return running_total(keyed, [F.col("drawn"), F.col("doc_id")]).select("doc_id", F.floor((F.col("pos") - 1) / SHARD_DOCS).alias("shard"))
+
+
 class _Index:
     """BM25 weights of the token ids of a shard's documents, by token and by document."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], rarity: np.ndarray):
         self.count = len(documents)
         lengths = np.array([len(d) for d in documents])
         owner = np.repeat(np.arange(self.count), lengths)
@@ -120,32 +155,28 @@ class _Index:
         token, self.owner = key // self.count, key % self.count
         self.tokens, starts, df = np.unique(token, return_index=True, return_counts=True)
         self.starts = np.append(starts, len(key))
-        idf = np.log(1 + (self.count - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
-        self.weight = np.repeat(idf, df) * tf * (K1 + 1) / (tf + norm[self.owner])
-        # The best tokens of each document, as places in self.tokens.
-        place = np.repeat(np.arange(len(self.tokens)), df)
-        by_document = np.lexsort((-self.weight, self.owner))
-        first = np.searchsorted(self.owner[by_document], np.arange(self.count + 1))
-        self.best = [place[by_document[a:min(b, a + QUERY_TOKENS)]] for a, b in zip(first, first[1:])]
+        self.weight = np.repeat(rarity[self.tokens], df) * tf * (K1 + 1) / (tf + norm[self.owner])
+        # The tokens of each document, as places in self.tokens.
+        place = np.repeat(np.arange(len(self.tokens)), df)[np.argsort(self.owner, kind="stable")]
+        self.held = np.split(place, np.cumsum(np.bincount(self.owner, minlength=self.count))[:-1])
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query token with the seed, best first."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.best[seed]]
+        """All unused documents that share a token with the seed, best first."""
+        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.held[seed]]
         scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
                              np.concatenate([self.weight[s] for s in spans]), self.count)
         scores[used] = 0
-        best = np.argpartition(-scores, min(NEIGHBOURS, self.count - 1))[:NEIGHBOURS]
-        best = best[scores[best] > 0]
+        best = np.flatnonzero(scores > 0)
         return best[np.lexsort((best, -scores[best]))]
 
 
-def pack_shard(rests: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def pack_shard(rests: list[np.ndarray], window: int, rarity: np.ndarray) -> Iterator[list[tuple[int, int, int]]]:
     """Windows over a shard's documents, each a list of (document, start, stop)."""
     filled = [i for i, r in enumerate(rests) if len(r)]
     if not filled:
         return
-    index = _Index([rests[i] for i in filled])
+    index = _Index([rests[i] for i in filled], rarity)
     sizes = np.array([len(rests[i]) for i in filled])
     start, used = np.zeros(len(filled), np.int64), np.zeros(len(filled), bool)
     queue = iter(np.lexsort((np.arange(len(filled)), -sizes)))
@@ -173,10 +204,14 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, window
     (ids of the document before it), length, ids_crc32, doc_tokens, sequence_id
     and offset within the sequence.
     """
-    shards = max(1, round(docs.count() / SHARD_DOCS))
-    coded = tokenized_documents(docs, byte_ranks(tokenizer_json), end_id, window)
-    # The length spreads rows without an id.
-    shard = F.pmod(F.xxhash64("doc_id", "doc_tokens"), F.lit(shards))
+    ranks = byte_ranks(tokenizer_json)
+    coded = stored(tokenized_documents(docs, ranks, end_id, window), "tokens")
+    rarity = token_rarity(coded, max(end_id, *ranks.values()) + 1)
+    placed = content_shards(coded, rarity)
+    # Rows without an id are dealt by their length, into shards of their own with odd numbers.
+    spare = max(1, round(coded.where("doc_id is null").count() / SHARD_DOCS))
+    coded = (coded.where("doc_id is not null").join(placed.withColumn("shard", 2 * F.col("shard")), "doc_id")
+             .unionByName(coded.where("doc_id is null").withColumn("shard", 2 * F.pmod(F.xxhash64("doc_tokens"), F.lit(spare)) + 1)))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
@@ -188,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, window
             for i, checksum in enumerate(full):
                 out.append((doc_id, i * window, window, checksum, total, number, 0))
                 number += 1
-        for pieces in pack_shard(rests, window):
+        for pieces in pack_shard(rests, window, rarity):
             offset = 0
             for i, a, b in pieces:
                 out.append((ids[i], totals[i] - len(rests[i]) + a, b - a, _checksum(rests[i][a:b]), totals[i], number, offset))
@@ -196,5 +231,5 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, window
             number += 1
         return pd.DataFrame(out, columns=columns)
 
-    return coded.withColumn("shard", shard).groupBy("shard").applyInPandas(
+    return coded.groupBy("shard").applyInPandas(
         pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

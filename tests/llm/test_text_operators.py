@@ -116,6 +116,17 @@ def test_packing_places_every_id_once(docs, texts, empty):
     assert packing.pack_documents(empty, tokenizer).count() == 0
 
 
+def test_packing_keeps_related_documents_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCS", 80)
+    rng = random.Random(2)
+    topics = [[a + b for a, b in zip(rng.choices(WORDS, k=12), rng.choices(WORDS, k=12))] for _ in range(20)]
+    rows = [(i, " ".join(rng.choices(topics[i % 20], k=40))) for i in range(800)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), file.read()).toPandas()
+    topic = pieces["doc_id"] % 20
+    assert (topic == topic.groupby(pieces["sequence_id"]).transform(lambda t: t.mode()[0])).mean() > 0.6
+
+
 def test_fingerprints_follow_the_next_document(docs, texts, empty):
     rows = fingerprints.fingerprint_neighbours(docs).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
