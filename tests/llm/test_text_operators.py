@@ -184,6 +184,15 @@ def test_recurring_lines_keep_one_copy(spark):
                      4: ("ok", 0, "x"), 5: (None, 0, "x"), 6: ("", 0, "x")}
 
 
+def _dropped(spark, lines):
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return [r["doc_id"] for r in recurring_lines.drop_recurring_lines(docs).where("lines_dropped > 0").orderBy("doc_id").collect()]
+
+
+def test_rows_of_numbers_stay_unless_equal(spark):
+    assert _dropped(spark, ["12 45 78", "3 9 2024", "Sum 4 5 6", "Sum 7 8 9", " ".join(map(str, range(20))), " ".join(map(str, range(1, 21))), "12 45 78"]) == [6]
+
+
 @pytest.mark.parametrize("shard_docs", [65_536, 40])
 def test_search_equals_brute_force(docs, texts, empty, shard_docs, monkeypatch):
     monkeypatch.setattr(keyword_search, "SHARD_DOCS", shard_docs)
