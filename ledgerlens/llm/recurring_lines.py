@@ -59,9 +59,16 @@ def template_keys(line: Column) -> Column:
         def quarters(parts: Column) -> Column:
             return F.array(*[even(F.xxhash64(leaf, F.lit(i), *[F.get(parts, j) for j in range(4) if j != i])) for i in range(4)])
 
+        def pairs(own: Column) -> Column:
+            # Taking two tokens' hashes out of the whole leaves the others.
+            return _let(F.aggregate(own, F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h)), lambda whole: F.flatten(F.transform(
+                F.sequence(F.lit(LEADING), count - 2), lambda i: F.transform(F.sequence(i + 1, count - 1), lambda j: F.xxhash64(
+                    leaf, i, j, whole.bitwiseXOR(F.get(own, i)).bitwiseXOR(F.get(own, j))).bitwiseOR(F.lit(1).cast("long"))))))
+
         parts = F.transform(F.array(*map(F.lit, range(4))), lambda i: F.xxhash64(F.slice(tokens, i * quarter + 1, quarter)))
         same = F.array(even(F.xxhash64(leaf, tokens)))
         return (F.when(count < MIN_TOKENS, None).when(numeric, same).when(count >= MIN_VARIABLE, _let(parts, quarters))
+                .when(_words(tokens) >= WORDS_BY_FIELDS, F.concat(same, _let(F.transform(tokens, lambda t, i: F.xxhash64(i, t)), pairs)))
                 .otherwise(same))
 
     def mostly_numbers(tokens: Column) -> Column:

@@ -189,6 +189,12 @@ def _dropped(spark, lines):
     return [r["doc_id"] for r in recurring_lines.drop_recurring_lines(docs).where("lines_dropped > 0").orderBy("doc_id").collect()]
 
 
+def test_short_templates_have_variable_fields(spark):
+    # Made-up log lines and sentences.
+    users = [f"Logged in by user {name} from {city}" for name, city in (("alice", "Berlin"), ("bob", "Paris"), ("carol", "Rome"))]
+    assert _dropped(spark, [*users, "We went home by the old road", "We went home by a new road"]) == [1, 2]
+
+
 def test_rows_of_numbers_stay_unless_equal(spark):
     assert _dropped(spark, ["12 45 78", "3 9 2024", "Sum 4 5 6", "Sum 7 8 9", " ".join(map(str, range(20))), " ".join(map(str, range(1, 21))), "12 45 78"]) == [6]
 
