@@ -199,7 +199,7 @@ def test_rows_of_numbers_stay_unless_equal(spark):
     assert _dropped(spark, ["12 45 78", "3 9 2024", "Sum 4 5 6", "Sum 7 8 9", " ".join(map(str, range(20))), " ".join(map(str, range(1, 21))), "12 45 78"]) == [6]
 
 
-@pytest.mark.parametrize("shard_docs", [65_536, 40])
+@pytest.mark.parametrize("shard_docs", [keyword_search.SHARD_DOCS, 40])
 def test_search_equals_brute_force(docs, texts, empty, shard_docs, monkeypatch):
     monkeypatch.setattr(keyword_search, "SHARD_DOCS", shard_docs)
     counts = [Counter(license_notices.split_words(t)) for t in texts]
