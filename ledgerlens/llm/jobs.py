@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (byte_pairs, fingerprints, keyword_search, license_notices, near_duplicates, packing,
-                            quality, recurring_lines, secrets, toxicity)
+                            quality, recurring_lines, secrets, slack_packing, token_alignment, toxicity, whitening)
 from ledgerlens.session import stored
 from ledgerlens.sources.tables import table_path
 
@@ -78,3 +78,22 @@ def similar_by_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents for the whole text of every twentieth document."""
     docs = _documents(spark, folder)
     return keyword_search.search(docs, docs.where("doc_id % 20 = 0"))
+
+
+def tightly_packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document in as few sequences of at most 2,048 ids as possible."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        return slack_packing.pack_tightly(_documents(spark, folder), file.read())
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 leading components, each with unit variance."""
+    white = whitening.whiten(spark.read.parquet(table_path(folder, "embeddings")))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document."""
+    tokenizers = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json")) as file, open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as model:
+        return token_alignment.align_tokenizers(_documents(spark, folder), file.read(), model.read())

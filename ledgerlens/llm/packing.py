@@ -15,102 +15,41 @@ whole windows first and takes part with what is left.
 
 from __future__ import annotations
 
-import json
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.byte_pairs import SPLIT_PATTERN
+from ledgerlens.llm.token_ids import TextEncoder, byte_ranks, ids_checksum, special_tokens
 from ledgerlens.operators.ordered import running_total
 from ledgerlens.session import stored
 
 #: Documents in a shard, and tokens drawn from each to put them in order.
 SHARD_DOCS, DRAWN = 1000, 3
 K1, B = 1.2, 0.75
-#: Stretches of text whose ids a worker remembers.
-_KEPT = 300_000
 
 
-def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
-    """Pieces and ids of a byte-level BPE tokenizer file.
+def tokenized_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: int) -> DataFrame:
+    """doc_id, a number for each row, doc_tokens, checksums of the whole windows
+    that the document fills, and the ids that remain, as 32-bit integers."""
+    ranks, special = byte_ranks(tokenizer_json), special_tokens(tokenizer_json)
 
-    Its vocabulary writes every byte as a printable character.  Ids must follow
-    the order of the merges, so that they also serve as ranks.
-    """
-    tokenizer = json.loads(tokenizer_json)
-    model = tokenizer["model"]
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    joined = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
-    if joined != sorted(joined):
-        raise ValueError("the tokenizer's ids do not follow its merges")
-    special = {t["id"] for t in tokenizer["added_tokens"]}
-    return {bytes(map(letters.__getitem__, piece)): i for piece, i in model["vocab"].items() if i not in special}
-
-
-class _Encoder:
-    """Ids of a text, with a memory for repeated stretches.
-
-    A byte-level tokenizer never joins letters over a single space, so a text can be
-    encoded from one such space to the next.
-    """
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.coder = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.sizes[list(ranks.values())] = list(map(len, ranks))
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, stretches: list[str]) -> None:
-        """Encode many stretches as one text and cut its ids where they begin."""
-        text = " " + " ".join(stretches)
-        ids = np.array(self.coder.encode_ordinary(text), "<u4")
-        begins = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)  # no stretch holds a space
-        places = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), begins, side="right")).tolist()
-        raw = ids.tobytes()
-        self.known.update(zip(stretches, [raw[a:b] for a, b in zip(places, [*places[1:], len(raw)])]))
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.known) >= _KEPT:
-            self.known.clear()
-        cut = [t.split(" ") for t in texts]
-        new = set().union(*cut).difference(self.known)
-        odd = {s for s in new if not s or s[0].isspace() or s[-1].isspace()}
-        if len(new) > len(odd):
-            self._learn(list(new - odd))
-        for text, (first, *rest) in zip(texts, cut):
-            if first and not first[-1].isspace() and (not odd or odd.isdisjoint(rest)):
-                head = np.array(self.coder.encode_ordinary(first), "<u4").tobytes()
-                yield np.frombuffer(head + b"".join(map(self.known.__getitem__, rest)), "<u4")
-            else:
-                yield np.array(self.coder.encode_ordinary(text), "<u4")
-
-
-def _checksum(ids: np.ndarray) -> int:
-    return zlib.crc32(ids.astype("<u4", copy=False).tobytes())
-
-
-def tokenized_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, window: int) -> DataFrame:
-    """doc_id, doc_tokens, checksums of the whole windows that the document fills,
-    and the ids that remain, as 32-bit integers."""
     @F.pandas_udf("doc_tokens long, full array<long>, rest binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _Encoder(ranks)
+        encoder = TextEncoder(ranks, special)
         for texts in batches:
             out = []
             for at in range(0, len(texts), 200):
                 for ids in encoder([t or "" for t in texts[at:at + 200]]):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     whole = len(ids) // window
-                    out.append((len(ids), [_checksum(ids[i * window:(i + 1) * window]) for i in range(whole)], ids[whole * window:].tobytes()))
+                    out.append((len(ids), [ids_checksum(ids[i * window:(i + 1) * window]) for i in range(whole)], ids[whole * window:].tobytes()))
             yield pd.DataFrame(out, columns=["doc_tokens", "full", "rest"])
 
-    return docs.select("doc_id", encode("text").alias("f")).select("doc_id", "f.*")
+    return (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), encode("text").alias("f"))
+            .select("doc_id", "row", "f.*"))
 
 
 def token_rarity(coded: DataFrame, size: int) -> np.ndarray:
@@ -131,7 +70,7 @@ def token_rarity(coded: DataFrame, size: int) -> np.ndarray:
 
 
 def content_shards(coded: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """doc_id and shard of every document with an id, those with shared content together."""
+    """row and shard of every document, those with shared content together."""
     # The least of these draws falls on a token with a chance in proportion to its rarity.
     draws = np.random.default_rng(7).exponential(size=(DRAWN, len(rarity))) / np.maximum(rarity, 1e-9)
 
@@ -140,8 +79,9 @@ def content_shards(coded: DataFrame, rarity: np.ndarray) -> DataFrame:
         ids = (np.frombuffer(rest, "<u4") for rest in rests)
         return pd.Series([own[draws[:, own].argmin(axis=1)].astype(np.int32) if len(own) else np.zeros(DRAWN, np.int32) for own in ids], dtype=object)
 
-    keyed = coded.where("doc_id is not null").select("doc_id", drawn("rest").alias("drawn"))
-    return running_total(keyed, [F.col("drawn"), F.col("doc_id")]).select("doc_id", F.floor((F.col("pos") - 1) / SHARD_DOCS).alias("shard"))
+    keyed = coded.select("row", "doc_id", drawn("rest").alias("drawn"))
+    order = [F.col("drawn"), F.col("doc_id"), F.col("row")]
+    return running_total(keyed, order).select("row", F.floor((F.col("pos") - 1) / SHARD_DOCS).alias("shard"))
 
 
 class _Index:
@@ -202,20 +142,17 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, window
 
     Takes doc_id and text (null: empty); returns one row per piece: doc_id, start
     (ids of the document before it), length, ids_crc32, doc_tokens, sequence_id
-    and offset within the sequence.
+    and offset within the sequence.  A row that occurs twice is two documents, and
+    a row without a doc_id is a document like any other.
     """
-    ranks = byte_ranks(tokenizer_json)
-    coded = stored(tokenized_documents(docs, ranks, end_id, window), "tokens")
-    rarity = token_rarity(coded, max(end_id, *ranks.values()) + 1)
-    placed = content_shards(coded, rarity)
-    # Rows without an id are dealt by their length, into shards of their own with odd numbers.
-    spare = max(1, round(coded.where("doc_id is null").count() / SHARD_DOCS))
-    coded = (coded.where("doc_id is not null").join(placed.withColumn("shard", 2 * F.col("shard")), "doc_id")
-             .unionByName(coded.where("doc_id is null").withColumn("shard", 2 * F.pmod(F.xxhash64("doc_tokens"), F.lit(spare)) + 1)))
+    coded = stored(tokenized_documents(docs, tokenizer_json, end_id, window), "tokens")
+    ids = [*byte_ranks(tokenizer_json).values(), *special_tokens(tokenizer_json).values(), end_id]
+    rarity = token_rarity(coded, max(ids) + 1)
+    coded = coded.join(content_shards(coded, rarity), "row")
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "doc_tokens"], kind="stable", ignore_index=True)
+        rows = rows.sort_values(["doc_id", "row"], ignore_index=True)
         number, out = int(rows["shard"].iloc[0]) << 32, []
         ids, totals = rows["doc_id"].tolist(), rows["doc_tokens"].tolist()
         rests = [np.frombuffer(r, "<u4") for r in rows["rest"]]
@@ -226,7 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, window
         for pieces in pack_shard(rests, window, rarity):
             offset = 0
             for i, a, b in pieces:
-                out.append((ids[i], totals[i] - len(rests[i]) + a, b - a, _checksum(rests[i][a:b]), totals[i], number, offset))
+                out.append((ids[i], totals[i] - len(rests[i]) + a, b - a, ids_checksum(rests[i][a:b]), totals[i], number, offset))
                 offset += b - a
             number += 1
         return pd.DataFrame(out, columns=columns)

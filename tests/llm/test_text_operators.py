@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import (byte_pairs, fingerprints, jobs, keyword_search, license_notices, near_duplicates, packing, quality,
-                            recurring_lines, secrets, toxicity)
+                            recurring_lines, secrets, token_ids, toxicity)
 from ledgerlens.llm.components import connected_components
 from tests.compare import data_dir
 
@@ -101,12 +101,12 @@ def test_byte_pairs_round_trip(docs, texts, empty):
 def test_packing_places_every_id_once(docs, texts, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
         tokenizer = file.read()
-    coder = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=packing.byte_ranks(tokenizer), special_tokens={})
+    coder = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=token_ids.byte_ranks(tokenizer), special_tokens={})
     pieces = packing.pack_documents(docs, tokenizer).toPandas()
     for i, own in pieces.sort_values("start").groupby("doc_id"):
         ids, at = np.array([*coder.encode_ordinary(texts[i] or ""), 1], "<u4"), 0
         for p in own.itertuples():
-            assert p.start == at and p.ids_crc32 == packing._checksum(ids[at:at + p.length])
+            assert p.start == at and p.ids_crc32 == token_ids.ids_checksum(ids[at:at + p.length])
             at += p.length
         assert at == len(ids)
     assert pieces["doc_id"].nunique() == len(texts)
