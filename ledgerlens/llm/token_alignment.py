@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -60,6 +62,7 @@ class Aligner:
 
     def __init__(self, ranks: dict[bytes, int], piece_model: bytes):
         self.encoder = TextEncoder(ranks)
+        self.a_sizes = self.encoder.sizes.tolist()
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.b_count = self.pieces.get_piece_size()
         names = map(self.pieces.id_to_piece, range(self.b_count))
@@ -73,20 +76,20 @@ class Aligner:
         pieces = [self.b_bytes[i] for i in b_ids]
         if b"".join(pieces) != f" {stretch}".encode():
             return None
-        a_ends = np.cumsum(self.encoder.sizes[a_ids]).tolist()
-        b_ends = np.cumsum(list(map(len, pieces))).tolist()
+        a_ends = list(accumulate([self.a_sizes[i] for i in a_ids]))
+        b_ends = list(accumulate(map(len, pieces)))
         groups, links = [], []
         for a, b in aligned_groups(a_ends, b_ends):
             own_a, own_b = a_ids[a], b_ids[b]
             groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
             links += [own_a[i] * self.b_count + own_b[j] for i, j in overlapping(a_ends[a], b_ends[b])]
-        return ";".join(groups), np.array(links, "<u8").tobytes(), len(a_ids)
+        return ";".join(groups), array("Q", links).tobytes(), len(a_ids)
 
     def _learn(self, stretches: list[str]) -> None:
         simple = [s for s in stretches if s and " " not in s and not s[0].isspace() and not s[-1].isspace()]
         coded = dict(zip(simple, self.encoder.encode_apart(simple))) if simple else {}
         for stretch, b_ids in zip(stretches, self.pieces.encode(stretches, num_threads=1)):
-            a_ids = np.frombuffer(coded[stretch], "<u4") if stretch in coded else self.encoder.encode_whole(f" {stretch}")
+            a_ids = memoryview(coded[stretch]).cast("I") if stretch in coded else self.encoder.encode_whole(f" {stretch}")
             self.known[stretch] = self._align(stretch, a_ids.tolist(), b_ids)
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[str, np.ndarray, int]]:
