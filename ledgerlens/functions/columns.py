@@ -60,16 +60,6 @@ def whole_days_between(start: str | Column, end: str | Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
-def classify(value: str | Column, bounds: Sequence[tuple[str, float]], otherwise: str) -> Column:
-    """Right-closed bins: the first label whose bound is >= the value; null stays null."""
-    v = col(value)
-    expr = None
-    for label, bound in bounds:
-        expr = (F.when(v <= F.lit(bound), F.lit(label)) if expr is None
-                else expr.when(v <= F.lit(bound), F.lit(label)))
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(otherwise)))
-
-
 def first_match(rules: Sequence[tuple[Column, str]], default: str) -> Column:
     """Ordered conditions; the first true one gives the label (null conditions count as false)."""
     expr = None

@@ -27,22 +27,6 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] =
     return out.select(*keys, *[F.col(f"_row._k{order.index(c)}").alias(c) for c in rest]).select(*df.columns)
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the smallest in ``order`` then in every other column."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    seq = list(order) + [c for c in rest if c not in order]
-    packed = F.min(F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(seq)])).alias("_row")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_row._k{seq.index(c)}").alias(c) for c in rest]).select(*df.columns)
-
-
-def flag_membership(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a boolean ``flag``: the row's key occurs in ``other``."""
-    marks = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return df.join(marks, on=list(keys), how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def date_bounds(df: DataFrame, column: str) -> tuple[_dt.date | None, _dt.date | None]:
     """Smallest and largest value of a date column (a one-row aggregate)."""
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
@@ -58,16 +42,6 @@ def calendar(spark, start, end, step: str = "1 day", name: str = "day") -> DataF
                              F.expr(f"interval {step}"))).alias(name))
 
 
-def densify(keys: DataFrame, axis_values: Column, axis_name: str, facts: DataFrame,
-            on: Sequence[str], fill: dict) -> DataFrame:
-    """Complete a key x axis grid: every row of ``keys`` gets every axis value
-    (an array expression, such as a fixed month list), facts are left-joined
-    and missing measures take ``fill``."""
-    grid = keys.withColumn(axis_name, F.explode(axis_values))
-    out = grid.join(facts, on=list(on), how="left")
-    return out.fillna(fill)
-
-
 def centred_mean(df: DataFrame, value: str, order: str, keys: Sequence[str] = (), width: int = 7,
                  name: str = "ma7") -> DataFrame:
     """Mean of ``width`` rows centred on each row; null where the frame is incomplete.

@@ -27,6 +27,7 @@ from ledgerlens.plans import marketplace as K
 from ledgerlens.plans import retail as R
 from ledgerlens.session import materialize, new_work_dir
 from ledgerlens.sources import landing
+from ledgerlens.sources.publication import Publication
 from ledgerlens.sources.tables import AUDITIONS, SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -88,34 +89,54 @@ def _land_for_run(spark, base, start=None, end=None) -> str:
     return path
 
 
-def daily_mart_run(spark, base, day: dt.date = dt.date(2025, 4, 15)):
-    """One business date end to end, publishing into a fresh target."""
-    landed_path = _land_for_run(spark, base, day, day)
-    target = L.MartTarget(new_work_dir(spark, "marts"))
-    landed = landing.read_landed(spark, landed_path, AUDITIONS, start=day, end=day)
-    out = L.publish_range(landed, _read(spark, base, "content"), target, new_work_dir(spark, "staging"), day, day)
-    return out.select("mart", L.DATE, "row_count", "passed", "published")
-
-
-def mart_backfill(spark, base, start: dt.date | None = None, end: dt.date | None = None):
-    """Recompute the marts of a date range (default: every landed date) in one job."""
-    landed_path = _land_for_run(spark, base)
-    landed = landing.read_landed(spark, landed_path, AUDITIONS)
+def _publish(spark, base, start, end, landed: str | None, target: str | None) -> DataFrame:
+    """Publish [start, end] (default: every landed date) from a landed log, which is
+    landed first unless its folder is given, into a fresh target unless one is given."""
+    path = landed or _land_for_run(spark, base, start, end)
     if start is None or end is None:
-        lo, hi = date_bounds(landed, L.DATE)
+        lo, hi = date_bounds(landing.read_landed(spark, path, AUDITIONS), L.DATE)
         start, end = start or lo, end or hi
-    target = L.MartTarget(new_work_dir(spark, "marts"))
-    scoped = landing.read_landed(spark, landed_path, AUDITIONS, start=start, end=end)
-    return L.publish_range(scoped, _read(spark, base, "content"), target, new_work_dir(spark, "staging"), start, end)
+    if start is None:
+        return spark.createDataFrame([], L.PUBLISHED)
+    rows = landing.read_landed(spark, path, AUDITIONS, start=start, end=end)
+    return L.publish_range(rows, _read(spark, base, "content"), Publication(target or new_work_dir(spark, "marts")), start, end)
+
+
+def daily_mart_run(spark, base, day: dt.date = dt.date(2025, 4, 15), landed: str | None = None, target: str | None = None):
+    """One business date end to end."""
+    return _publish(spark, base, day, day, landed, target)
+
+
+def mart_backfill(spark, base, start: dt.date | None = None, end: dt.date | None = None,
+                  landed: str | None = None, target: str | None = None):
+    """Bring the marts of a date range (default: every landed date) up to date in one job."""
+    return _publish(spark, base, start, end, landed, target)
+
+
+def mart_date_repair(spark, base, mart: str = "mart_geo", day: dt.date = dt.date(2025, 4, 15)):
+    """Rewrite one mart for one date in a full set of stored marts, and read all of them back."""
+    path, content = _land_for_run(spark, base), _read(spark, base, "content")
+    target = Publication(new_work_dir(spark, "marts"))
+    L.store_marts(landing.read_landed(spark, path, AUDITIONS), content, target)
+    before = target.shown(spark)
+    L.repair_date(landing.read_landed(spark, path, AUDITIONS, start=day, end=day), content, target, mart, day)
+    rewritten = [(n, d, True) for (n, d), entry in target.shown(spark).items() if before.get((n, d)) != entry]
+    marks = spark.createDataFrame(rewritten, f"mart string, {L.DATE} date, rewritten boolean")
+    return (L.published_figures(spark, target).join(marks, ["mart", L.DATE], "left")
+            .select("mart", L.DATE, "row_count", "sessions", F.coalesce("rewritten", F.lit(False)).alias("rewritten")))
+
+
+def daily_figures_restated(spark, base):
+    """Publish each date from its timely rows, then again where late rows change its marts."""
+    landed = landing.read_landed(spark, _land_for_run(spark, base), AUDITIONS)
+    return L.restate_figures(landed, _read(spark, base, "content"), Publication(new_work_dir(spark, "marts")))
 
 
 def raw_partition_status(spark, base, start: dt.date = dt.date(2025, 3, 1), end: dt.date = dt.date(2025, 6, 30),
                          target: str | None = None):
     """Status of each date against a mart target (a fresh one unless given)."""
-    landed_path = _land_for_run(spark, base, start, end)
-    landed = landing.read_landed(spark, landed_path, AUDITIONS, start=start, end=end)
-    tgt = L.MartTarget(target or new_work_dir(spark, "marts"))
-    return L.partition_status(spark, landed, tgt, start, end)
+    landed = _landed(spark, base).where(F.col(L.DATE).between(F.lit(start), F.lit(end)))
+    return L.partition_status(landed, Publication(target or new_work_dir(spark, "marts")), start, end)
 
 
 def _mart(spark, base, name):

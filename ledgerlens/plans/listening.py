@@ -2,16 +2,16 @@
 
 One run covers a whole date range in a single job: the landed log is read
 with partition pruning, events are cleaned and joined to the content
-dimension, three marts are staged, every (mart, date) is gated, and only the
-dates that pass in all three marts are published with dynamic partition
-overwrite.  A range run therefore publishes exactly what one run per date
-would, and a rerun replaces its dates and nothing else.
+dimension, three marts are written as a new version, every (mart, date) is gated,
+and one record then shows the dates that pass in all three marts.  A range run
+therefore publishes exactly what one run per date would, a rerun leaves dates with
+unchanged input alone, and a failed run changes nothing that readers see.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from ledgerlens.functions.columns import is_weekend, parse_iso_date
 from ledgerlens.operators.profile import null_profile
 from ledgerlens.operators.relational import calendar, global_rank, keep_one_per_key, top_k
 from ledgerlens.session import materialize
-from ledgerlens.sources import landing
 from ledgerlens.sources.landing import with_business_date
+from ledgerlens.sources.publication import Entry, Publication
 from ledgerlens.sources.tables import AUDITIONS
 
 DATE = "business_dt"
@@ -34,6 +34,13 @@ MART_KEYS: dict[str, list[str]] = {
 # Attributes carried by a mart besides its key (functions of the key).
 MART_ATTRIBUTES: dict[str, list[str]] = {"mart_content_top": ["main_content_name", "main_content_type"]}
 MART_NAMES = list(MART_KEYS)
+_MEASURES = "total_minutes long, sessions long, unique_users long"
+MART_SCHEMAS = {
+    "mart_content_type": f"{DATE} date, main_content_type string, adult_content_flg boolean, kids_content_flg boolean, is_weekend boolean, {_MEASURES}",
+    "mart_geo": f"{DATE} date, usage_country_name string, usage_geo_id_name string, {_MEASURES}",
+    "mart_content_top": f"{DATE} date, main_content_id string, main_content_name string, main_content_type string, {_MEASURES}",
+}
+PUBLISHED = f"mart string, {DATE} date, row_count long, passed boolean, published boolean"
 
 PREPARED_COLUMNS = [DATE, "audition_id", "puid", "main_content_id", "main_content_type", "main_content_name",
                     "adult_content_flg", "kids_content_flg", "is_weekend", "minutes", "usage_country_name",
@@ -51,15 +58,15 @@ def prepare_events(landed: DataFrame, content: DataFrame) -> DataFrame:
     """Minutes (hours x 60 truncated toward zero), weekend flag, rows without an
     adult flag dropped, inner join to content, then one row per (date, event id).
 
-    Repeated event ids keep the copy with the latest ``loaded_at`` (then the
-    largest other values), collapsed map-side before the shuffle."""
+    Repeated event ids keep the copy with the latest ``loaded_at``, then the one with
+    most minutes (then the largest other values), collapsed map-side before the shuffle."""
     ev = (landed
           .withColumn("minutes", (F.col("hours_sessions_long") * 60).try_cast("int"))
           .withColumn("is_weekend", is_weekend(DATE))
           .where(F.col("adult_content_flg").isNotNull()))
     dim = content.select("main_content_id", "main_content_type", "main_content_name")
     joined = ev.join(dim, "main_content_id", "inner")
-    one = keep_one_per_key(joined.select(*PREPARED_COLUMNS, "loaded_at"), [DATE, "audition_id"], prefer=["loaded_at"])
+    one = keep_one_per_key(joined.select(*PREPARED_COLUMNS, "loaded_at"), [DATE, "audition_id"], prefer=["loaded_at", "minutes"])
     return one.select(*PREPARED_COLUMNS)
 
 
@@ -108,74 +115,131 @@ def quality_report(marts: dict[str, DataFrame], dates: DataFrame) -> DataFrame:
     return out
 
 
-@dataclass(frozen=True)
-class MartTarget:
-    """Where the published marts live: one date-partitioned table per mart."""
-    root: str
+def input_digests(landed: DataFrame, content: DataFrame) -> dict[dt.date, str]:
+    """A digest of everything that the marts of each landed date are made from.
+
+    Sums of row hashes, so neither the order of rows nor their files matter."""
+    def total(df: DataFrame):
+        return F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")))
+
+    titles = content.agg(total(content)).first()[0]
+    per_date = landed.groupBy(DATE).agg(total(landed).alias("digest")).collect()  # one row per calendar date
+    return {r[DATE]: f"{r['digest']}/{titles}" for r in per_date}
+
+
+def publish_events(events: DataFrame, target: Publication, days: list[dt.date], sources: dict[dt.date, str],
+                   version: str | None = None, withdraw: bool = False) -> DataFrame:
+    """Build the marts of the given dates from their events, gate and publish them.
 
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+    Each date is gated on its own.  One that passes in all three marts is shown, and
+    all its marts switch together; one that fails keeps its earlier publication or,
+    with ``withdraw``, loses it.  Returns one row per mart and date: row_count,
+    passed, published."""
+    spark, version = events.sparkSession, version or uuid.uuid4().hex
+    staged = {name: target.write(mart, name, version) for name, mart in build_marts(events).items()}
+    report = quality_report(staged, spark.createDataFrame([(d,) for d in days], f"{DATE} date")).collect()
+    failing = {r[DATE] for r in report if not r["passed"]}
+    target.show(spark, [Entry(r["mart"], r[DATE], version, r["row_count"], sources.get(r[DATE])) if r[DATE] not in failing
+                        else Entry(r["mart"], r[DATE], None) for r in report if withdraw or r[DATE] not in failing])
+    return spark.createDataFrame([(r["mart"], r[DATE], r["row_count"], r["passed"], r[DATE] not in failing) for r in report], PUBLISHED)
 
 
-def publish_range(landed: DataFrame, content: DataFrame, target: MartTarget, staging: str,
-                  start: dt.date, end: dt.date, days: DataFrame | None = None) -> DataFrame:
-    """Build, stage, gate and publish the marts of every date in [start, end].
+def publish_range(landed: DataFrame, content: DataFrame, target: Publication, start: dt.date, end: dt.date,
+                  days: list[dt.date] | None = None) -> DataFrame:
+    """Bring the published marts of every date in [start, end] up to date.
 
-    Each date is gated on its own: a date is published only when all three of
-    its marts pass, a failing date publishes nothing and keeps its earlier
-    published data, and dates outside the range are never touched.
-    ``days`` narrows the gated dates to a given set inside the range.
-    Returns one row per mart and date: row_count, passed, published."""
+    Dates whose input is what their published marts were made from are not
+    rebuilt; dates outside the range are never touched.  ``days`` narrows the run
+    to some dates of the range.  Returns the rows of :func:`publish_events` for
+    all dates of the run."""
     spark = landed.sparkSession
-    scoped = landed.where((F.col(DATE) >= F.lit(start)) & (F.col(DATE) <= F.lit(end)))
-    events = materialize(prepare_events(scoped, content))  # all three marts read it
-    staged = {}
+    scoped = landed.where(F.col(DATE).between(F.lit(start), F.lit(end)))
+    days = days if days is not None else [start + dt.timedelta(i) for i in range((end - start).days + 1)]
+    sources, shown = input_digests(scoped, content), target.shown(spark)
+    current = [d for d in days if d in sources and all((n, d) in shown and shown[n, d].source == sources[d] for n in MART_NAMES)]
+    kept = spark.createDataFrame([(n, d, shown[n, d].rows, True, True) for n in MART_NAMES for d in current], PUBLISHED)
+    due = sorted(set(days) - set(current))
+    if not due:
+        return kept
+    events = materialize(prepare_events(scoped.where(F.col(DATE).isin(due)), content))  # all three marts read it
+    return publish_events(events, target, due, sources).unionByName(kept)
+
+
+def store_marts(landed: DataFrame, content: DataFrame, target: Publication) -> None:
+    """Show the marts of all landed dates without gating them."""
+    events, version, entries = materialize(prepare_events(landed, content)), uuid.uuid4().hex, []
     for name, mart in build_marts(events).items():
-        path = f"{staging.rstrip('/')}/{name}"
-        landing.replace_partitions(mart, path)
-        staged[name] = spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
-    days = days if days is not None else calendar(spark, start, end, name=DATE)
-    report = materialize(quality_report(staged, days))
-    ok_dates = (report.groupBy(DATE).agg(F.min(F.col("passed").cast("int")).alias("_ok"))
-                .where(F.col("_ok") == 1).select(DATE))
-    ok_dates = F.broadcast(ok_dates)  # at most one row per calendar day of the range
+        per_date = target.write(mart, name, version).groupBy(DATE).count().collect()  # one row per calendar date
+        entries += [Entry(name, r[DATE], version, r["count"]) for r in per_date]
+    target.show(landed.sparkSession, entries)
+
+
+def repair_date(landed: DataFrame, content: DataFrame, target: Publication, mart: str, day: dt.date) -> None:
+    """Rebuild one mart for one date and replace whatever is published there.
+
+    ``landed`` needs the rows of that date only.  Without events the date ends up
+    empty.  No other date and no other mart is written."""
+    version = uuid.uuid4().hex
+    rows = target.write(build_mart(prepare_events(landed.where(F.col(DATE) == F.lit(day)), content), mart), mart, version).count()
+    target.show(landed.sparkSession, [Entry(mart, day, version if rows else None, rows)])
+
+
+def published_figures(spark: SparkSession, target: Publication) -> DataFrame:
+    """Rows, sessions and minutes of every published mart and date."""
+    out = None
     for name in MART_NAMES:
-        publishable = staged[name].join(ok_dates, DATE, "left_semi")
-        landing.replace_partitions(publishable, target.path(name))
-    published = report.join(ok_dates.withColumn("published", F.lit(True)), DATE, "left")
-    return published.select("mart", DATE, "row_count", "passed",
-                            F.coalesce("published", F.lit(False)).alias("published"))
+        per = target.read(spark, name, MART_SCHEMAS[name]).groupBy(DATE).agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum("sessions").alias("sessions"), F.sum("total_minutes").alias("total_minutes"))
+        per = per.select(F.lit(name).alias("mart"), DATE, "row_count", "sessions", "total_minutes")
+        out = per if out is None else out.unionByName(per)
+    return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def restated_dates(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Dates on which any row of any mart differs between two states of the events."""
+    out = None
+    for name in MART_NAMES:
+        both = build_mart(first, name).withColumn("_side", F.lit(1)).unionByName(build_mart(final, name).withColumn("_side", F.lit(-1)))
+        columns = [c for c in both.columns if c != "_side"]
+        changed = both.groupBy(*columns).agg(F.sum("_side").alias("_side")).where("_side != 0").select(DATE)
+        out = changed if out is None else out.unionByName(changed)
+    return out.distinct()
 
 
-def read_published(spark: SparkSession, target: MartTarget, name: str) -> DataFrame | None:
-    if not _exists(spark, target.path(name)):
-        return None
-    return spark.read.parquet(target.path(name))
+def restate_figures(landed: DataFrame, content: DataFrame, target: Publication) -> DataFrame:
+    """Publish every date from the rows that came within a day after it, then anew
+    the dates whose marts late rows have changed.
+
+    Returns one row per landed date: sessions and minutes of both states, and
+    whether the date was restated."""
+    spark = landed.sparkSession
+    early = landed.where(F.col("loaded_at") < F.date_add(F.col(DATE), 2).cast("timestamp_ntz"))
+    first, final = materialize(prepare_events(early, content)), materialize(prepare_events(landed, content))
+    all_sources = input_digests(landed, content)
+    publish_events(first, target, sorted(all_sources), input_digests(early, content))
+    restated = restated_dates(first, final)
+    changed = sorted(r[DATE] for r in restated.collect())  # calendar dates
+    if changed:
+        publish_events(final.where(F.col(DATE).isin(changed)), target, changed, all_sources)
 
+    def totals(events: DataFrame, state: str) -> DataFrame:
+        return events.groupBy(DATE).agg(F.count(F.lit(1)).alias(f"{state}_sessions"), F.sum("minutes").cast("long").alias(f"{state}_minutes"))
 
-def partition_status(spark: SparkSession, landed: DataFrame, target: MartTarget,
-                     start: dt.date, end: dt.date) -> DataFrame:
+    figures = ["first_sessions", "final_sessions", "first_minutes", "final_minutes"]
+    days = spark.createDataFrame([(d, d in set(changed)) for d in all_sources], f"{DATE} date, restated boolean")
+    return (days.join(totals(first, "first"), DATE, "left").join(totals(final, "final"), DATE, "left")
+            .fillna(0, figures).select(DATE, *figures, "restated"))
+
+
+def partition_status(landed: DataFrame, target: Publication, start: dt.date, end: dt.date) -> DataFrame:
     """Per date: 'published' in all three marts, else 'ready' with landed rows, else 'missing'."""
-    days = calendar(spark, start, end, name=DATE)
+    spark = landed.sparkSession
     counts = landed.groupBy(DATE).agg(F.count(F.lit(1)).alias("landed_rows"))
-    out = days.join(counts, DATE, "left")
-    published = None
-    for name in MART_NAMES:
-        df = read_published(spark, target, name)
-        dates = df.select(DATE).distinct() if df is not None else spark.createDataFrame([], f"{DATE} date")
-        published = dates if published is None else published.join(dates, DATE, "inner")
-    out = out.join(published.withColumn("_pub", F.lit(True)), DATE, "left")
-    status = (F.when(F.coalesce("_pub", F.lit(False)), F.lit("published"))
-              .when(F.coalesce(F.col("landed_rows"), F.lit(0)) > 0, F.lit("ready")).otherwise(F.lit("missing")))
-    return out.select(DATE, status.alias("status"), F.coalesce("landed_rows", F.lit(0)).cast("long")
-                      .alias("landed_rows"))
+    shown = target.shown(spark)
+    published = [d for _, d in shown if all((name, d) in shown for name in MART_NAMES)]
+    out = calendar(spark, start, end, name=DATE).join(counts, DATE, "left").fillna(0, ["landed_rows"])
+    status = (F.when(F.col(DATE).isin(published), "published").when(F.col("landed_rows") > 0, "ready").otherwise("missing"))
+    return out.select(DATE, status.alias("status"), "landed_rows")
 
 
 # ---- dashboard queries over the marts ---------------------------------------------------------

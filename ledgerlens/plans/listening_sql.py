@@ -12,7 +12,7 @@ WHERE regexp_full_match(msk_business_dt_str, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
 """
 
 # Prepared events: minutes, weekend flag, known adult flag, known content, one row
-# per (date, event id) keeping the latest load (then the largest other values).
+# per (date, event id) keeping the latest load, then most minutes (then the largest other values).
 PREPARED_EVENTS_SQL = f"""
 WITH landed AS ({LANDED_SQL}),
 ev AS (
@@ -26,10 +26,10 @@ j AS (
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY business_dt, audition_id
-    ORDER BY loaded_at DESC, puid DESC NULLS LAST, main_content_id DESC NULLS LAST,
+    ORDER BY loaded_at DESC, minutes DESC NULLS LAST, puid DESC NULLS LAST, main_content_id DESC NULLS LAST,
              main_content_type DESC NULLS LAST, main_content_name DESC NULLS LAST,
              adult_content_flg DESC NULLS LAST, kids_content_flg DESC NULLS LAST, is_weekend DESC NULLS LAST,
-             minutes DESC NULLS LAST, usage_country_name DESC NULLS LAST, usage_geo_id_name DESC NULLS LAST) AS rn
+             usage_country_name DESC NULLS LAST, usage_geo_id_name DESC NULLS LAST) AS rn
   FROM j
 )
 SELECT business_dt, audition_id, puid, main_content_id, main_content_type, main_content_name, adult_content_flg,
@@ -237,7 +237,40 @@ LISTENING_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
     f"count(*) FILTER (WHERE {c} IS NULL) / count(*) AS share FROM auditions" for c in _AUDITION_COLUMNS)
 
+MART_DATE_REPAIR_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS mart, business_dt, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(sessions) AS BIGINT) AS sessions,
+       '{name}' = 'mart_geo' AND business_dt = DATE '2025-04-15' AS rewritten
+FROM ({sql}) GROUP BY business_dt""" for name, sql in [
+    ("mart_content_type", MART_CONTENT_TYPE_SQL), ("mart_geo", MART_GEO_SQL), ("mart_content_top", MART_CONTENT_TOP_SQL)])
+
+# The same marts from the rows that had come by the end of the day after their date.
+_TIMELY_LOG = "auditions WHERE loaded_at < CAST(try_strptime(msk_business_dt_str, '%Y-%m-%d') AS DATE) + INTERVAL 2 DAY AND"
+
+
+def _timely(sql: str) -> str:
+    return sql.replace("auditions\nWHERE", _TIMELY_LOG)
+
+
+def _rows(sql: str) -> str:
+    return f"SELECT business_dt, md5(CAST(m AS VARCHAR)) FROM ({sql}) m"
+
+
+_CHANGED_ROWS = " UNION ALL ".join(f"({_rows(a)} EXCEPT {_rows(b)})" for sql in (MART_CONTENT_TYPE_SQL, MART_GEO_SQL, MART_CONTENT_TOP_SQL)
+                                   for a, b in [(sql, _timely(sql)), (_timely(sql), sql)])
+DAILY_FIGURES_RESTATED_SQL = f"""
+WITH days AS (SELECT DISTINCT business_dt FROM ({LANDED_SQL})),
+early AS (SELECT business_dt, count(*) AS sessions, sum(minutes) AS minutes FROM ({_timely(PREPARED_EVENTS_SQL)}) GROUP BY 1),
+late AS (SELECT business_dt, count(*) AS sessions, sum(minutes) AS minutes FROM ({PREPARED_EVENTS_SQL}) GROUP BY 1),
+changed AS (SELECT DISTINCT business_dt FROM ({_CHANGED_ROWS}))
+SELECT d.business_dt, CAST(coalesce(e.sessions, 0) AS BIGINT) AS first_sessions, CAST(coalesce(l.sessions, 0) AS BIGINT) AS final_sessions,
+       CAST(coalesce(e.minutes, 0) AS BIGINT) AS first_minutes, CAST(coalesce(l.minutes, 0) AS BIGINT) AS final_minutes,
+       d.business_dt IN (SELECT business_dt FROM changed) AS restated
+FROM days d LEFT JOIN early e USING (business_dt) LEFT JOIN late l USING (business_dt)
+"""
+
 SQL = {
+    "mart_date_repair": MART_DATE_REPAIR_SQL,
+    "daily_figures_restated": DAILY_FIGURES_RESTATED_SQL,
     "land_auditions": LAND_AUDITIONS_SQL,
     "prepare_auditions": PREPARE_AUDITIONS_SQL,
     "mart_content_type": MART_CONTENT_TYPE_SQL,

@@ -1,11 +1,4 @@
-"""Landing raw logs and publishing date-partitioned tables.
-
-Publishing uses dynamic partition overwrite: a write replaces exactly the
-dates present in the written rows and leaves every other date alone, so a
-rerun of a date is idempotent.  Dynamic overwrite with no rows would leave the
-old partition in place, which is why the quality gate fails empty dates
-before anything is published.
-"""
+"""Landing raw logs by business date and reading them back."""
 
 from __future__ import annotations
 
@@ -64,21 +57,3 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType, date_col:
     if end is not None:
         df = df.where(F.col(date_col) <= F.lit(end).cast("date"))
     return df
-
-
-def replace_partitions(df: DataFrame, target: str, date_col: str = "business_dt") -> None:
-    """Idempotent reload: overwrite only the dates present in ``df`` (rebalanced
-    by date, so one date is written by as many tasks as its size needs)."""
-    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(target))
-
-
-def write_partition(df: DataFrame, path: str) -> None:
-    """Overwrite one date's directory of a mart."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def export_csv(df: DataFrame, path: str) -> str:
-    """UTF-8 CSV with a header."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-    return path

@@ -1,20 +1,20 @@
 """Rebuild the listening marts as log files arrive.
 
-The raw log is read as a file stream.  Every micro-batch
+Spark's file source takes files by the time they were written, which need not be
+the order in which their rows were loaded.  New files are therefore put on a list
+first, by their earliest ``loaded_at``, and the stream follows that list.  Every
+micro-batch
 
 1. lands its rows under (business date, batch id) partitions - a replayed
    batch overwrites exactly its own partitions, so landing is idempotent;
 2. rebuilds every business date present in the batch from *all* landed rows
    of that date, so late rows are folded into their date;
-3. writes those marts as a new version of each date and gates them exactly
-   like a daily run, recording the gate outcome per (date, batch).
-
-The published marts are, for every date, its latest version when that
-version passed the gate.  A date whose newest rebuild fails is therefore not
-shown with stale partial numbers, nothing is ever deleted, and a replayed
-batch rewrites its own version only.  The checkpoint lets a stopped stream
-resume without losing or double-counting rows, and once the stream has
-consumed everything the published marts equal one batch backfill.
+3. gates the marts like a daily run and publishes them; a date whose latest
+   rebuild fails is withdrawn, not shown with stale partial numbers.
+
+The checkpoint lets a stopped stream resume without losing or double-counting
+rows, and once the stream has consumed everything the published marts equal one
+batch backfill.  Versions that later batches replaced are removed at the end.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.plans import listening as L
+from ledgerlens.session import materialize
+from ledgerlens.sources.publication import Publication, file_system
 from ledgerlens.sources.tables import AUDITIONS
 
-EPOCH = "batch_id"
+BATCH = "batch_id"
 
 
 @dataclass(frozen=True)
@@ -40,95 +42,86 @@ class RefreshPaths:
     def landed(self) -> str:
         return f"{self.root}/landed"
 
-    def versions(self, mart: str) -> str:
-        return f"{self.root}/mart_versions/{mart}"
+    @property
+    def arrivals(self) -> str:
+        return f"{self.root}/arrivals"
 
     @property
-    def outcomes(self) -> str:
-        return f"{self.root}/gate_outcomes"
+    def marts(self) -> str:
+        return f"{self.root}/marts"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def _landed_schema() -> T.StructType:
-    fields = [f for f in AUDITIONS.fields if f.name != "msk_business_dt_str"]
-    return T.StructType(fields + [T.StructField(L.DATE, T.DateType()), T.StructField(EPOCH, T.LongType())])
+def list_arrivals(spark: SparkSession, source_dir: str, paths: RefreshPaths, files_per_batch: int, schema: T.StructType) -> None:
+    """Put files that are not listed yet on the list, by their earliest ``loaded_at``.
+
+    The list is a folder with one small text file per batch, which names the
+    batch's log files.  Its modification times, which the stream goes by, are set
+    to follow the order."""
+    files, folder = file_system(spark, paths.arrivals)
+    found = (spark.read.schema(schema).parquet(source_dir).groupBy(F.col("_metadata.file_path").alias("value"))
+             .agg(F.min("loaded_at").alias("first")))
+    if files.exists(folder):
+        found = found.join(spark.read.text(paths.arrivals), "value", "left_anti")
+    new = [r["value"] for r in found.orderBy("first", "value").collect()]  # names of files, not rows
+    listed = [f.getModificationTime() for f in files.listStatus(folder)] if files.exists(folder) else []
+    clock = max([spark.sparkContext._jvm.java.lang.System.currentTimeMillis(), *(t + 1 for t in listed)])
+    for i in range(0, len(new), files_per_batch):
+        # Written under a name that the stream skips, and renamed when it is whole.
+        name = f"{clock + i:015d}.txt"
+        path = lambda n: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{paths.arrivals}/{n}")
+        out = files.create(path(f"_{name}"), True)
+        out.write(bytearray("\n".join(new[i:i + files_per_batch]).encode()))
+        out.close()
+        files.setTimes(path(f"_{name}"), clock + i, -1)
+        files.rename(path(f"_{name}"), path(name))
 
 
-def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+def _landed_schema() -> T.StructType:
+    fields = [f for f in AUDITIONS.fields if f.name != "msk_business_dt_str"]
+    return T.StructType(fields + [T.StructField(L.DATE, T.DateType()), T.StructField(BATCH, T.LongType())])
 
 
-def read_landed(spark: SparkSession, paths: RefreshPaths, dates: list | None = None) -> DataFrame:
-    """Landed rows of all batches, optionally only some dates (partition pruning)."""
+def read_landed(spark: SparkSession, paths: RefreshPaths, dates: list) -> DataFrame:
+    """Landed rows of some dates from all batches (partition pruning)."""
     df = spark.read.schema(_landed_schema()).option("basePath", paths.landed).parquet(paths.landed)
-    if dates is not None:
-        df = df.where(F.col(L.DATE).isin(*dates))
-    return df.drop(EPOCH)
+    return df.where(F.col(L.DATE).isin(*dates)).drop(BATCH)
 
 
-def process_batch(batch: DataFrame, batch_id: int, content: DataFrame, paths: RefreshPaths) -> None:
-    spark = batch.sparkSession
-    landed = L.landed_rows(batch).withColumn(EPOCH, F.lit(batch_id).cast("long"))
-    _overwrite(landed, paths.landed, L.DATE, EPOCH)
+def process_batch(raw: DataFrame, batch_id: int, content: DataFrame, paths: RefreshPaths, target: Publication) -> None:
+    """Land one batch of log rows and publish every date it touches anew."""
+    landed = L.landed_rows(raw).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(L.DATE, BATCH).parquet(paths.landed))
     # The dates one batch touches are calendar days: a small, bounded list.
-    dates = [r[0] for r in landed.select(L.DATE).distinct().collect()]
-    if not dates:
-        return
-    events = L.prepare_events(read_landed(spark, paths, dates), content)
-    staged = {}
-    for name, mart in L.build_marts(events).items():
-        _overwrite(mart.withColumn(EPOCH, F.lit(batch_id).cast("long")), paths.versions(name), L.DATE, EPOCH)
-        staged[name] = (spark.read.schema(mart.schema.add(EPOCH, T.LongType()))
-                        .option("basePath", paths.versions(name)).parquet(paths.versions(name))
-                        .where((F.col(EPOCH) == batch_id) & F.col(L.DATE).isin(*dates)).drop(EPOCH))
-    days = spark.createDataFrame([(d,) for d in dates], f"{L.DATE} date")
-    report = L.quality_report(staged, days)
-    outcome = report.groupBy(L.DATE).agg(F.min(F.col("passed").cast("int")).cast("boolean").alias("passed"))
-    _overwrite(outcome.withColumn(EPOCH, F.lit(batch_id).cast("long")), paths.outcomes, EPOCH)
+    dates = sorted(r[0] for r in landed.select(L.DATE).distinct().collect())
+    if dates:
+        rows = read_landed(raw.sparkSession, paths, dates)
+        # The version is the batch's own, so a replay writes it again and changes nothing else.
+        L.publish_events(materialize(L.prepare_events(rows, content)), target, dates, L.input_digests(rows, content), f"batch-{batch_id}", withdraw=True)
 
 
 def refresh_on_arrival(spark: SparkSession, source_dir: str, content: DataFrame, paths: RefreshPaths,
                        files_per_batch: int = 1, schema: T.StructType = AUDITIONS):
     """Consume every file now in ``source_dir`` (resuming from the checkpoint) and
     return the finished streaming query."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, content, paths))
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return query
-
+    list_arrivals(spark, source_dir, paths, files_per_batch, schema)
+    target = Publication(paths.marts)
 
-def current_versions(spark: SparkSession, paths: RefreshPaths) -> DataFrame:
-    """Per date, the latest batch that rebuilt it and whether that version passed."""
-    outcomes = spark.read.schema(f"{L.DATE} date, passed boolean, {EPOCH} bigint").parquet(paths.outcomes)
-    latest = outcomes.groupBy(L.DATE).agg(F.max(F.struct(EPOCH, "passed")).alias("v"))
-    return latest.select(L.DATE, F.col(f"v.{EPOCH}").alias(EPOCH), F.col("v.passed").alias("passed"))
+    def follow(listed: DataFrame, batch_id: int) -> None:
+        names = [r["value"] for r in listed.collect()]
+        if names:
+            process_batch(listed.sparkSession.read.schema(schema).parquet(*names), batch_id, content, paths, target)
 
-
-def published_mart(spark: SparkSession, paths: RefreshPaths, name: str) -> DataFrame:
-    """The published rows of one mart: each date's latest version, if it passed."""
-    live = current_versions(spark, paths).where("passed").select(L.DATE, EPOCH)
-    versions = spark.read.option("basePath", paths.versions(name)).parquet(paths.versions(name))
-    # One row per calendar date: bounded.
-    return versions.join(F.broadcast(live), [L.DATE, EPOCH], "left_semi").drop(EPOCH)
+    query = (spark.readStream.option("maxFilesPerTrigger", 1).text(paths.arrivals)
+             .writeStream.foreachBatch(follow).option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    target.remove_superseded(spark)
+    return query
 
 
 def published_summary(spark: SparkSession, paths: RefreshPaths) -> DataFrame:
     """Rows, sessions and minutes per published mart and date."""
-    out = None
-    for name in L.MART_NAMES:
-        df = published_mart(spark, paths, name)
-        per = df.groupBy(L.DATE).agg(F.count(F.lit(1)).cast("long").alias("row_count"),
-                                     F.sum("sessions").cast("long").alias("sessions"),
-                                     F.sum("total_minutes").cast("long").alias("total_minutes"))
-        per = per.select(F.lit(name).alias("mart"), L.DATE, "row_count", "sessions", "total_minutes")
-        out = per if out is None else out.unionByName(per)
-    return out
+    return L.published_figures(spark, Publication(paths.marts))

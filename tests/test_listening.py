@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
 from ledgerlens.plans import listening as L
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import landing
+from ledgerlens.sources.publication import Publication
 
 LANDED = ("usage_geo_id int, audition_id bigint, puid string, usage_platform_ru string, app_version string, "
           "adult_content_flg boolean, hours double, hours_sessions_long double, kids_content_flg boolean, "
@@ -66,25 +69,82 @@ def test_gate_reports_every_failure(spark):
     assert rep[dt.date(2026, 1, 4)]["row_count"] == 0 and not rep[dt.date(2026, 1, 4)]["passed"]
 
 
+def _publish(spark, target, plays, first, last=None):
+    return L.publish_range(spark.createDataFrame(plays, LANDED), _titles(spark), target, first, last or first).collect()
+
+
+def _shown(spark, target, name="mart_geo"):
+    return {r["business_dt"]: (r["sessions"], r["total_minutes"]) for r in target.read(spark, name, L.MART_SCHEMAS[name]).collect()}
+
+
+TUESDAY, WEDNESDAY = dt.date(2025, 4, 8), dt.date(2025, 4, 9)
+
+
 def test_reload_replaces_only_its_dates(spark):
-    target = L.MartTarget(new_work_dir(spark, "marts-test"))
-    first, second = dt.date(2025, 4, 8), dt.date(2025, 4, 9)
-    publish = lambda plays, last: L.publish_range(spark.createDataFrame(plays, LANDED), _titles(spark), target,
-                                                  new_work_dir(spark, "stage"), first, last)
-    publish([_play(1, "2025-04-08"), _play(2, "2025-04-09", long_hours=0.5)], second)
+    target = Publication(new_work_dir(spark, "marts-test"))
+    _publish(spark, target, [_play(1, "2025-04-08"), _play(2, "2025-04-09", long_hours=0.5)], TUESDAY, WEDNESDAY)
     for _ in range(2):  # a rerun is idempotent
-        publish([_play(1, "2025-04-08", long_hours=0.75), _play(7, "2025-04-08", listener="bb")], first)
-    found = {r["business_dt"]: (r["sessions"], r["total_minutes"]) for r in spark.read.parquet(target.path("mart_geo")).collect()}
-    assert found == {first: (2, 60), second: (1, 30)}
+        _publish(spark, target, [_play(1, "2025-04-08", long_hours=0.75), _play(7, "2025-04-08", listener="bb")], TUESDAY)
+    assert _shown(spark, target) == {TUESDAY: (2, 60), WEDNESDAY: (1, 30)}
 
 
 def test_failing_date_keeps_earlier_publication(spark):
-    target, day = L.MartTarget(new_work_dir(spark, "marts-test")), dt.date(2025, 4, 8)
+    target = Publication(new_work_dir(spark, "marts-test"))
     for hours, published in ((0.25, True), (-0.5, False)):
-        out = L.publish_range(spark.createDataFrame([_play(1, "2025-04-08", long_hours=hours)], LANDED), _titles(spark), target,
-                              new_work_dir(spark, "stage"), day, day).collect()
-        assert {r["published"] for r in out} == {published}
-    assert [r["total_minutes"] for r in spark.read.parquet(target.path("mart_geo")).collect()] == [15]
+        assert {r["published"] for r in _publish(spark, target, [_play(1, "2025-04-08", long_hours=hours)], TUESDAY)} == {published}
+    assert _shown(spark, target) == {TUESDAY: (1, 15)}
+
+
+def test_failure_between_two_marts_leaves_earlier_publication_whole(spark, monkeypatch):
+    target = Publication(new_work_dir(spark, "marts-test"))
+    _publish(spark, target, [_play(1, "2025-04-08")], TUESDAY)
+    write = Publication.write
+
+    def breaks_at_last(self, rows, table, version):
+        if table == L.MART_NAMES[-1]:
+            raise OSError("made-up failure")
+        return write(self, rows, table, version)
+
+    monkeypatch.setattr(Publication, "write", breaks_at_last)
+    with pytest.raises(OSError):
+        _publish(spark, target, [_play(1, "2025-04-08", long_hours=2.0)], TUESDAY)
+    assert [_shown(spark, target, name) for name in L.MART_NAMES] == [{TUESDAY: (1, 15)}] * 3
+    monkeypatch.undo()
+    assert target.remove_superseded(spark) == 2 and _shown(spark, target) == {TUESDAY: (1, 15)}
+
+
+def test_second_backfill_rewrites_only_changed_dates(spark):
+    target = Publication(new_work_dir(spark, "marts-test"))
+    plays = [_play(1, "2025-04-08"), _play(2, "2025-04-09")]
+    _publish(spark, target, plays, TUESDAY, WEDNESDAY)
+    before = target.shown(spark)
+    again = _publish(spark, target, [*reversed(plays), _play(3, "2025-04-09")], TUESDAY, WEDNESDAY)
+    after = target.shown(spark)
+    assert {day for key, day in before if before[key, day].version != after[key, day].version} == {WEDNESDAY}
+    assert len(again) == 6 and all(r["published"] and r["row_count"] == 1 for r in again)
+
+
+def test_repair_rewrites_one_date_of_one_mart(spark):
+    target, content = Publication(new_work_dir(spark, "marts-test")), _titles(spark)
+    plays = spark.createDataFrame([_play(1, "2025-04-08"), _play(2, "2025-04-09", long_hours=-1.0)], LANDED)
+    L.store_marts(plays, content, target)
+    before = target.shown(spark)
+    L.repair_date(spark.createDataFrame([_play(1, "2025-04-08", long_hours=1.0)], LANDED), content, target, "mart_geo", TUESDAY)
+    assert _shown(spark, target) == {TUESDAY: (1, 60), WEDNESDAY: (1, -60)}
+    assert [k for k, e in target.shown(spark).items() if before[k] != e] == [("mart_geo", TUESDAY)]
+    L.repair_date(spark.createDataFrame([], LANDED), content, target, "mart_geo", TUESDAY)
+    assert _shown(spark, target) == {WEDNESDAY: (1, -60)} and _shown(spark, target, "mart_content_top")[TUESDAY] == (1, 15)
+
+
+def test_restated_dates_are_those_that_late_rows_change(spark):
+    target = Publication(new_work_dir(spark, "marts-test"))
+    late = lambda play, days: (*play[:12], play[12] + dt.timedelta(days=days), play[13])
+    plays = [_play(1, "2025-04-07"), late(_play(1, "2025-04-07"), 4),  # sent again without a change
+             _play(2, "2025-04-08"), late(_play(3, "2025-04-08"), 4),
+             late(_play(4, "2025-04-09"), 4)]
+    rows = L.restate_figures(spark.createDataFrame(plays, LANDED), _titles(spark), target).orderBy("business_dt").collect()
+    assert [tuple(r)[1:] for r in rows] == [(1, 1, 15, 15, False), (1, 2, 15, 30, True), (0, 1, 0, 15, True)]
+    assert _shown(spark, target) == {dt.date(2025, 4, 7): (1, 15), TUESDAY: (2, 30), WEDNESDAY: (1, 15)}
 
 
 def test_partition_filter_reaches_the_scan(spark):

@@ -10,8 +10,10 @@ from ledgerlens.plans import jobs
 from ledgerlens.plans import listening as L
 from ledgerlens.plans import retail as R
 from ledgerlens.session import new_work_dir
+from ledgerlens.sources import landing
+from ledgerlens.sources.publication import Publication
+from ledgerlens.sources.tables import AUDITIONS
 from tests.compare import data_dir, normalized
-from tests.test_listening import LANDED, _content, _event
 
 
 def test_running_total_ignores_bucket_count(spark):
@@ -44,24 +46,19 @@ def test_waterfall_removals_add_up(spark):
 
 
 def test_backfill_equals_daily_runs(spark):
-    rows = [_event(i, True, 0.1 * i, "c1", day, puid=f"u{i % 3}")
-            for i, day in enumerate(["2026-06-08", "2026-06-09", "2026-06-10"] * 3, start=1)]
-    rows.append(_event(99, True, -10.0, "c1", "2026-06-09"))  # makes its date negative: the gate fails
-    landed = spark.createDataFrame(rows, LANDED)
-    content = _content(spark)
-    days = [dt.date(2026, 6, 8), dt.date(2026, 6, 9), dt.date(2026, 6, 10)]
-    batch = L.MartTarget(new_work_dir(spark, "marts-batch"))
-    out = L.publish_range(landed, content, batch, new_work_dir(spark, "stage"), days[0], days[-1])
-    daily = L.MartTarget(new_work_dir(spark, "marts-daily"))
-    per_day = []
-    for d in days:
-        per_day += L.publish_range(landed.where(F.col("business_dt") == d), content, daily,
-                                   new_work_dir(spark, "stage"), d, d).collect()
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, per_day))
-    for name in L.MART_NAMES:
-        a = sorted(map(tuple, spark.read.parquet(batch.path(name)).collect()))
-        b = sorted(map(tuple, spark.read.parquet(daily.path(name)).collect()))
-        assert a == b and dt.date(2026, 6, 9) not in {r[-1] for r in a}
+    landed = jobs._land_for_run(spark, data_dir("sf0.001"), dt.date(2025, 5, 1), dt.date(2025, 5, 4))
+    content = spark.read.parquet(f"{data_dir('sf0.001')}/content.parquet")
+    rows = landing.read_landed(spark, landed, AUDITIONS)
+    # Made-up negative minutes on one date: its gate fails.
+    rows = rows.withColumn("hours_sessions_long", F.when(F.col("business_dt") == "2025-05-02", -5.0).otherwise(F.col("hours_sessions_long")))
+    days = [dt.date(2025, 5, d) for d in range(1, 5)]
+    whole, daily = (Publication(new_work_dir(spark, name)) for name in ("marts-whole", "marts-daily"))
+    outcome = L.publish_range(rows, content, whole, days[0], days[-1]).collect()
+    one_by_one = [r for d in days for r in L.publish_range(rows, content, daily, d, d).collect()]
+    assert sorted(map(tuple, outcome)) == sorted(map(tuple, one_by_one))
+    assert {r["business_dt"] for r in outcome if not r["published"]} == {days[1]}
+    for name, schema in L.MART_SCHEMAS.items():
+        assert normalized(map(tuple, whole.read(spark, name, schema).collect())) == normalized(map(tuple, daily.read(spark, name, schema).collect()))
 
 
 def test_prepared_events_prune_columns_and_broadcast_content(spark):
