@@ -116,35 +116,3 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
     q = (F.col("_q_vlo").cast("double")
          + (F.col("_q_vhi").cast("double") - F.col("_q_vlo").cast("double")) * F.col("_q_frac"))
     return agg.select(*keys, "p", q.alias("q"))
-
-
-def prefix_sum_and_min(df: DataFrame, order: Sequence[Column], value: str, keys: Sequence[str],
-                       buckets: int | None = None) -> DataFrame:
-    """Add ``_ps`` (inclusive running sum of ``value`` within each key) and
-    ``_pmin`` (the smallest running sum strictly before the row, with the empty
-    prefix counting as 0), following ``order``.
-
-    Like :func:`running_total`, the rows are range-partitioned on (keys,
-    order), so one key with a huge history is split over many tasks; a
-    segment table of (range, key) carries each range's sum and smallest local
-    prefix to the later ranges."""
-    keys = list(keys)
-    nb = _buckets(df, buckets)
-    key_cols = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = materialize(df.withColumn("_pv", F.col(value))
-                         .repartitionByRange(nb, *key_cols, *order)
-                         .withColumn("_pid", F.spark_partition_id()))
-    w_local = Window.partitionBy("_pid", *keys).orderBy(*order)
-    local = (ranged.withColumn("_ls", F.sum("_pv").over(w_local.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("_lmin", F.min("_ls").over(w_local.rowsBetween(Window.unboundedPreceding, -1))))
-    seg = local.groupBy("_pid", *keys).agg(F.sum("_pv").alias("_ssum"), F.min("_ls").alias("_smin"))
-    w_seg = Window.partitionBy(*keys).orderBy("_pid")
-    seg = seg.withColumn("_off", F.coalesce(F.sum("_ssum").over(w_seg.rowsBetween(Window.unboundedPreceding, -1)),
-                                            F.lit(0)))
-    seg = seg.withColumn("_prior", F.least(F.lit(0), F.coalesce(
-        F.min(F.col("_off") + F.col("_smin")).over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    out = _join_segments(local, seg.select("_pid", *keys, "_off", "_prior"), "_pid", keys)
-    return (out.withColumn("_ps", F.col("_off") + F.col("_ls"))
-            .withColumn("_pmin", F.least(F.col("_prior"),
-                                         F.coalesce(F.col("_off") + F.col("_lmin"), F.col("_prior"))))
-            .drop("_pv", "_pid", "_ls", "_lmin", "_off", "_prior"))

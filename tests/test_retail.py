@@ -83,6 +83,23 @@ def test_matches_equal_a_plain_stack_on_random_rows(spark):
     assert sum(1 for v in got.values() if v[1]) > 20
 
 
+def test_one_long_history_is_matched_across_ranges(spark):
+    rng, rows = random.Random(11), []
+    for i in range(600):  # one customer's made-up history, with stretches of buying and of cancelling
+        buys = rng.random() < (0.8 if i // 100 % 2 == 0 else 0.3)
+        rows.append(_line(str(1000 + i) if buys else f"C{1000 + i}", 1 if buys else -1, dt.datetime(2024, 7, 1) + dt.timedelta(minutes=i)))
+    rows += [_line("C9", -1, _t(1), customer=1), _line("1", 1, _t(2), customer=9), _line("C2", -1, _t(3), customer=9)]
+    found = {r["invoice"]: r for r in _matches(spark, rows).collect()}
+    assert {i: (r["open_purchases"], r["purchase_invoice"]) for i, r in found.items()} == _stack_model(rows)
+    times, stack = {r[0]: r[4] for r in rows}, []
+    for invoice, *_ in rows[:600]:
+        if invoice.startswith("C"):
+            assert found[invoice]["earliest_open_date"] == (times[stack[0]] if stack else None)
+            stack = stack[:-1]
+        else:
+            stack.append(invoice)
+
+
 def test_clean_sales_rules_and_waterfall_add_up(spark):
     # Made-up lines: one of each kind the cleaning rules remove, plus keepers.
     rows = [_line("100", 2, _t(1)), _line("100", 2, _t(1)),          # exact repeat
