@@ -87,6 +87,11 @@ def line_cents(quantity: str | Column, price: str | Column) -> Column:
     return (col(quantity) * col(price)).cast("decimal(20,2)")
 
 
+def moment(value) -> Column:
+    """A collected timestamp without zone as a literal; its text does not depend on the driver's time zone."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den, null when den is 0 or null."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))

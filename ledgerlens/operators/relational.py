@@ -27,6 +27,28 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] =
     return out.select(*keys, *[F.col(f"_row._k{order.index(c)}").alias(c) for c in rest]).select(*df.columns)
 
 
+def join_in_span(facts: DataFrame, time: str, spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Inner join of facts with the spans of their key that hold their time (from
+    ``start`` on, before ``end``).
+
+    Spans are cut at midnight and the join is on key and date, so the facts of one
+    busy key are spread over as many tasks as its spans have days, and those of
+    other days never meet a span."""
+    days = F.sequence(F.to_date(start), F.to_date(end))
+    cut = spans.where(F.col(start) < F.col(end)).withColumn("_day", F.explode(days))
+    return (facts.withColumn("_day", F.to_date(time)).join(cut, [key, "_day"])
+            .where((F.col(time) >= F.col(start)) & (F.col(time) < F.col(end))).drop("_day"))
+
+
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """The table, for joins that must not multiply rows: any use of it fails if a key occurs twice."""
+    rest = [c for c in df.columns if c != key]
+    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*rest)).alias("_row"))
+    repeated = F.raise_error(F.concat(F.lit(f"{key} occurs more than once: "), F.coalesce(F.col(key).cast("string"), F.lit("null"))))
+    sure = F.when(F.col("_n") == 1, F.col("_row")).otherwise(repeated)
+    return counted.select(key, sure.alias("_row")).select(key, "_row.*").select(*df.columns)
+
+
 def date_bounds(df: DataFrame, column: str) -> tuple[_dt.date | None, _dt.date | None]:
     """Smallest and largest value of a date column (a one-row aggregate)."""
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()

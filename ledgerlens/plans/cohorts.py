@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import first_by_time, month_start, safe_ratio, week_start, whole_days_between
 from ledgerlens.operators.ordered import exact_quantiles
-from ledgerlens.operators.relational import calendar, date_bounds
+from ledgerlens.operators.relational import calendar, date_bounds, join_in_span
 
 
 @dataclass(frozen=True)
@@ -204,8 +204,9 @@ def weekly_unit_economics(profiles: DataFrame, costs: DataFrame, lifetimes: Data
 def window_retention(profiles: DataFrame, visits: DataFrame, s: CohortSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Share of a weekly cohort with a session between day 14 and day 27 after first touch."""
     cohort = weekly_cohorts(profiles, s).select("user_id", "week", "channel", "first_ts")
-    back = (visits.select("user_id", "session_start").join(cohort.select("user_id", "first_ts"), "user_id")
-            .where(whole_days_between("first_ts", "session_start").between(s.retention_from, s.retention_to))
+    after = lambda days: F.col("first_ts") + F.expr(f"interval {days} days")
+    spans = cohort.select("user_id", after(s.retention_from).alias("_from"), after(s.retention_to + 1).alias("_to"))
+    back = (join_in_span(visits.select("user_id", "session_start"), "session_start", spans, "user_id", "_from", "_to")
             .select("user_id").distinct().withColumn("_ret", F.lit(True)))
     j = cohort.join(back, "user_id", "left")
     agg = j.groupBy("week", "channel").agg(F.count(F.lit(1)).alias("users"),

@@ -8,29 +8,34 @@ test - control.
 
 from __future__ import annotations
 
+import logging
+import math
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlens.functions.columns import first_by_time
+from ledgerlens.functions.columns import first_by_time, moment, money
 from ledgerlens.functions.stats import binomial_half_cdf, normal_p_value, t_crit_975, t_p_value
-from ledgerlens.operators.ordered import exact_quantiles
-from ledgerlens.operators.relational import centred_mean, date_bounds
+from ledgerlens.operators.ordered import exact_quantiles, running_total
+from ledgerlens.operators.relational import centred_mean, date_bounds, join_in_span, one_row_per_key
 from ledgerlens.plans.funnels import STEPS
+from ledgerlens.session import materialize
+
+log = logging.getLogger(__name__)
 
 CONTROL, TEST = "control", "test"
 DEPOSITS = ["first_deposit", "second_deposit"]
 Z_975 = 1.959964
 
 
-def user_metrics(events: DataFrame) -> DataFrame:
+def user_metrics(events: DataFrame, seen: Observation | None = None) -> DataFrame:
     """One row per user in exactly one arm: deposit total, payer flag, event flags
     and the platform and country of the earliest event.
 
     Also carries ``has_registration``, ``enrolled_on`` (smallest first_dt) and
-    ``start_ts`` (smallest first_ts) for the later steps."""
+    ``start_ts`` (smallest first_ts) for the later steps.  ``seen`` observes the
+    number of users per arm and of those in both."""
     d = events.distinct()
     name = F.col("event_name")
     has = lambda e: (F.count_if(name == e) > 0)
@@ -44,6 +49,9 @@ def user_metrics(events: DataFrame) -> DataFrame:
         first_by_time("event_ts", "platform").alias("platform"),
         first_by_time("event_ts", "country_code").alias("country_code"),
         F.min("first_dt").alias("enrolled_on"), F.min("first_ts").alias("start_ts"))
+    if seen is not None:
+        only = lambda arm: (F.col("_g0") == arm) & (F.col("_g1") == arm)
+        per = per.observe(seen, F.count_if(only(CONTROL)).alias(CONTROL), F.count_if(only(TEST)).alias(TEST), F.count_if(F.col("_g0") != F.col("_g1")).alias("both"))
     return per.where(F.col("_g0") == F.col("_g1")).select(
         "user_id", F.col("_g0").alias("test_group"), "platform", "country_code", "deposit_amount", "is_payer",
         "has_onboarding", "has_first_deposit", "has_asset_purchase", "has_second_deposit", "has_registration",
@@ -54,12 +62,21 @@ USER_METRIC_COLUMNS = ["user_id", "test_group", "platform", "country_code", "dep
                        "has_onboarding", "has_first_deposit", "has_asset_purchase", "has_second_deposit"]
 
 
-def check_one_row_per_user(users: DataFrame) -> DataFrame:
-    """Fail loudly if the user table repeats a user (checked before any join)."""
-    row = users.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("k")).first()
-    if row["n"] != row["k"]:
-        raise ValueError(f"user table has {row['n'] - row['k']} repeated users")
-    return users
+def user_register(events: DataFrame) -> DataFrame:
+    """One row per user of the log, and whether the user can take part in the experiment.
+
+    A user seen in two arms or with two starts is refused; the sums show how much goes with those.
+    Exact repeats count once."""
+    d = events.distinct()
+    deposit = F.when(F.col("event_name").isin(*DEPOSITS), money("amount"))
+    # Per arm and start first, so that a busy user's events are combined before they meet.
+    parts = d.groupBy("user_id", "test_group", "first_ts").agg(F.count(F.lit(1)).alias("events"), F.sum(deposit).alias("amount"))
+    per = parts.groupBy("user_id").agg(
+        F.min("test_group").alias("_arm"), F.min("first_ts").alias("_start"), F.count_distinct("test_group").cast("int").alias("arms"),
+        F.count_distinct("first_ts").cast("int").alias("starts"), F.sum("events").alias("events"), F.sum("amount").cast("double").alias("_sum"))
+    ok = (F.col("arms") == 1) & (F.col("starts") == 1)
+    return per.select("user_id", ok.alias("accepted"), F.when(ok, F.col("_arm")).alias("test_group"), F.when(ok, F.col("_start")).alias("first_ts"),
+                      "arms", "starts", "events", F.coalesce("_sum", F.lit(0.0)).alias("deposit_amount"))
 
 
 def arm_balance(events: DataFrame) -> DataFrame:
@@ -273,42 +290,53 @@ def quantile_lift(users: DataFrame, probs=QUARTILES) -> DataFrame:
     return wide.select("p", "q_control", "q_test", (F.col("q_test") - F.col("q_control")).alias("diff"))
 
 
-def _poisson_weights(replicates: int, seed: int):
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def draw(count: pd.Series, row_hash: pd.Series) -> pd.Series:
-        out = []
-        for c, h in zip(count, row_hash):
-            rng = np.random.default_rng([seed, int(h) & 0xFFFFFFFF, (int(h) >> 32) & 0xFFFFFFFF])
-            out.append(rng.poisson(float(c), replicates).astype("int32"))
-        return pd.Series(out)
-    return draw
+def resampled_positions(count: int, positions: list[int], replicates: int, rng: np.random.Generator) -> np.ndarray:
+    """Which of ``count`` sorted values stand at the given places of a sorted resample.
+
+    A resample with replacement, put in order, takes value number floor(count * u) at
+    place k, where u is the k-th smallest of ``count`` uniform draws.  The next wanted
+    draw lies above the last one by a Beta share of what is left, so no
+    resample is ever drawn whole.  One row per replicate."""
+    u, last, columns = np.zeros(replicates), 0, {}
+    for k in sorted({p + 1 for p in positions}):
+        u = u + (1 - u) * rng.beta(k - last, count - k + 1, replicates)
+        last, columns[k - 1] = k, np.minimum((u * count).astype(np.int64), count - 1)
+    return np.stack([columns[p] for p in positions], axis=1)
 
 
 def bootstrap_quantile_lift(users: DataFrame, probs=QUARTILES, replicates: int = 1000,
                             seed: int = 20240611) -> DataFrame:
-    """Poisson bootstrap of the difference in payer quantiles between arms.
-
-    Payers are reduced to (arm, amount, count); replicate r gives each distinct
-    amount a Poisson(count) weight drawn from a generator seeded by (seed, arm,
-    amount), which equals resampling every payer with Poisson(1) weights.  The
-    weighted quantiles of all replicates come from one distributed exact-quantile
-    pass keyed by (replicate, arm)."""
-    payers = users.where(F.col("is_payer")).select("test_group", "deposit_amount")
-    counts = payers.groupBy("test_group", "deposit_amount").agg(F.count(F.lit(1)).alias("_c"))
-    draw = _poisson_weights(replicates, seed)
-    weighted = (counts.withColumn("_h", F.xxhash64("test_group", "deposit_amount"))
-                .select("test_group", "deposit_amount", F.posexplode(draw(F.col("_c"), F.col("_h")))
-                        .alias("replicate", "_w"))
-                .where(F.col("_w") > 0))
-    q = exact_quantiles(weighted, "deposit_amount", probs, keys=["replicate", "test_group"], weight="_w")
-    diffs = q.groupBy("replicate", "p").agg((_arm(F.col("q"), TEST) - _arm(F.col("q"), CONTROL)).alias("diff"))
-    ci = exact_quantiles(diffs.withColumn("_p", F.col("p").cast("string")), "diff", [0.025, 0.975], keys=["_p"])
-    ci_wide = ci.groupBy("_p").agg(F.max(F.when(F.col("p") == 0.025, F.col("q"))).alias("ci_low"),
-                                   F.max(F.when(F.col("p") == 0.975, F.col("q"))).alias("ci_high"))
-    observed = quantile_lift(users, probs).select("p", F.col("diff").alias("observed_diff"),
-                                                  F.col("p").cast("string").alias("_p"))
-    return (observed.join(ci_wide, "_p", "left")
-            .select("p", "observed_diff", "ci_low", "ci_high",
+    """Bootstrap intervals of the difference in payer quantiles between arms.
+
+    Payers are ranked by amount once.  For each replicate only the places that its
+    quantiles take in that ranking are drawn, and looked up: a few
+    thousand amounts, however many payers there are."""
+    spark = users.sparkSession
+    payers = users.where(F.col("is_payer")).select("test_group", "deposit_amount", "user_id")
+    ranked = running_total(payers, [F.col("deposit_amount"), F.col("user_id")], keys=["test_group"]).select("test_group", "pos", "deposit_amount")
+    sizes = {r["test_group"]: r["count"] for r in payers.where(F.col("test_group").isin(CONTROL, TEST)).groupBy("test_group").count().collect()}
+    drawn, share = {}, {}
+    for arm, count in sorted(sizes.items()):
+        at = np.array(probs) * (count - 1)
+        low = np.floor(at).astype(int).tolist()
+        high = np.ceil(at).astype(int).tolist()
+        drawn[arm] = resampled_positions(count, low + high, replicates, np.random.default_rng([seed, arm == TEST]))
+        share[arm] = at - low
+    wanted = [(arm, int(p) + 1) for arm, rows in drawn.items() for p in np.unique(rows)]
+    wanted = F.broadcast(spark.createDataFrame(wanted, "test_group string, pos long"))  # bounded by replicates and quantiles
+    amounts = {(r["test_group"], r["pos"] - 1): r["deposit_amount"] for r in ranked.join(wanted, ["test_group", "pos"]).collect()}
+    intervals = []
+    if len(drawn) == 2:
+        quantiles = {}
+        for arm, rows in drawn.items():
+            values = np.array([[amounts[arm, int(p)] for p in row] for row in rows])
+            low, high = values[:, :len(probs)], values[:, len(probs):]
+            quantiles[arm] = low + (high - low) * share[arm]
+        low, high = np.quantile(quantiles[TEST] - quantiles[CONTROL], [0.025, 0.975], axis=0).tolist()
+        intervals = [(float(p), a, b) for p, a, b in zip(probs, low, high)]
+    found = F.broadcast(spark.createDataFrame(intervals, "p double, ci_low double, ci_high double"))
+    return (quantile_lift(users, probs).join(found, "p", "left")
+            .select("p", F.col("diff").alias("observed_diff"), "ci_low", "ci_high",
                     F.coalesce((F.col("ci_low") > 0) | (F.col("ci_high") < 0), F.lit(False)).alias("significant")))
 
 
@@ -382,20 +410,20 @@ def seven_day_users(events: DataFrame, users: DataFrame, days: int = 7) -> DataF
     last = events.agg(F.max("event_ts").alias("_last")).first()["_last"]
     u = users.select("user_id", "test_group", "start_ts").withColumn(
         "_end", F.col("start_ts") + F.expr(f"interval {days} days"))
-    u = u.withColumn("complete", F.col("_end") <= F.lit(last).cast("timestamp_ntz"))
-    win = (events.distinct().select("user_id", "event_ts", "event_name", "amount")
-           .join(u.select("user_id", "start_ts", "_end"), "user_id")
-           .where((F.col("event_ts") >= F.col("start_ts")) & (F.col("event_ts") < F.col("_end"))))
+    u = u.withColumn("complete", F.col("_end") <= moment(last))
+    win = join_in_span(events.distinct().select("user_id", "event_ts", "event_name", "amount"), "event_ts",
+                       one_row_per_key(u.select("user_id", "start_ts", "_end"), "user_id"), "user_id", "start_ts", "_end")
     name = F.col("event_name")
     per = win.groupBy("user_id").agg(
+        (F.count_if(name == "registration") > 0).alias("w_registration"),
         (F.count_if(name == "onboarding_complete") > 0).alias("w_onboarding"),
         (F.count_if(name == "first_deposit") > 0).alias("w_first_deposit"),
         (F.count_if(name == "second_deposit") > 0).alias("w_second_deposit"),
         F.sum(F.when(name.isin(*DEPOSITS), F.col("amount"))).alias("w_amount"))
     out = u.join(per, "user_id", "left")
-    return out.select("user_id", "test_group", "complete",
+    return out.select("user_id", "test_group", "start_ts", "complete",
                       *[F.coalesce(c, F.lit(False)).alias(c) for c in
-                        ["w_onboarding", "w_first_deposit", "w_second_deposit"]],
+                        ["w_registration", "w_onboarding", "w_first_deposit", "w_second_deposit"]],
                       F.coalesce("w_amount", F.lit(0.0)).alias("w_amount"))
 
 
@@ -474,8 +502,53 @@ def arm_trend_daily(users: DataFrame) -> DataFrame:
     return out.select("day", "test_group", F.col("new_users").cast("long"), "ma7")
 
 
-def audit_arms(events: DataFrame) -> dict:
-    """Arm sizes and overlap, checked before any test is run (small aggregates)."""
-    balance = arm_balance(events).where(F.col("dimension") == "all").collect()
-    overlap = arm_overlap(events).count()
-    return {"users_per_arm": {r["test_group"]: r["users"] for r in balance}, "users_in_both_arms": overlap}
+def audited_users(events: DataFrame) -> DataFrame:
+    """:func:`user_metrics`, written once, with an audit of the arms before anything is tested.
+
+    Arm sizes and users in both arms are observed while the users are reduced,
+    not counted in a pass of their own.  They are logged, with a warning when the
+    split is further from even than chance explains (two-sided p below 0.05)."""
+    seen = Observation("arms")
+    users = materialize(user_metrics(events, seen))
+    found = seen.get
+    control, test = found[CONTROL], found[TEST]
+    log.info("users per arm: %d control, %d test; %d in both arms are left out", control, test, found["both"])
+    if control + test and math.erfc(abs(control - test) / math.sqrt(2 * (control + test))) < 0.05:
+        log.warning("the arms hold %d and %d users, which an even split does not explain", control, test)
+    return users
+
+
+# ---- staged rollout ------------------------------------------------------------------------------
+
+ROLLOUT_METRICS = ["first_deposit", "second_deposit", "deposit_amount"]
+
+
+def staged_rollout_review(window_users: DataFrame, tolerated: float = 0.05) -> DataFrame:
+    """Compare the arms at every weekly stage of a rollout and decide how to go on.
+
+    A metric is safe when its interval excludes a fall beyond ``tolerated`` of the
+    control figure, harmful when it proves one.  Any harmful metric stops the
+    rollout; it expands when all are safe, else it waits."""
+    number = lambda c: F.col(c).cast("double")
+    values = [F.when(F.col("w_registration"), number("w_first_deposit")), number("w_second_deposit"), number("w_amount")]
+    rows = [F.struct(F.lit(i).alias("_i"), F.lit(name).alias("metric"), x.alias("x")) for i, (name, x) in enumerate(zip(ROLLOUT_METRICS, values))]
+    stacked = (window_users.where(F.col("complete")).select("test_group", F.date_trunc("week", "start_ts").cast("date").alias("stage"), F.explode(F.array(*rows)).alias("m"))
+               .select("stage", "test_group", "m.*"))
+    agg = stacked.groupBy("stage", "_i", "metric").agg(
+        *[f(F.when(F.col("test_group") == arm, F.col("x"))).alias(f"{name}_{arm}") for arm in (CONTROL, TEST)
+          for f, name in ((F.count, "n"), (F.avg, "mean"), (F.var_samp, "var"))])
+    pair = lambda name: (F.col(f"{name}_{CONTROL}"), F.col(f"{name}_{TEST}"))
+    n_c, n_t = (F.nullif(n, F.lit(0)) for n in pair("n"))
+    control, test = pair("mean")
+    welch, share = welch_columns(n_c, n_t, control, test, *pair("var")), F.col("metric") != "deposit_amount"
+    low, high = _unpooled_ci(control, test, n_c, n_t)
+    found = agg.select("stage", "_i", "metric", F.col(f"n_{CONTROL}").alias("n_control"), F.col(f"n_{TEST}").alias("n_test"), control.alias("control"), test.alias("test"),
+                       (test - control).alias("diff"), F.when(share, low).alias("_low"), F.when(share, high).alias("_high"),
+                       F.when(~share & welch["t"].isNotNull(), welch["se"]).alias("_se"), F.when(~share, welch["df"]).alias("_df"))
+    half = t_crit_975(F.col("_df")) * F.col("_se")
+    out = (found.withColumn("ci_low", F.coalesce("_low", F.col("diff") - half)).withColumn("ci_high", F.coalesce("_high", F.col("diff") + half))
+           .withColumn("margin", tolerated * F.col("control")))
+    out = out.withColumn("verdict", F.when(F.col("ci_low") >= -F.col("margin"), "safe").when(F.col("ci_high") < -F.col("margin"), "harmful").otherwise("open"))
+    stage = Window.partitionBy("stage")  # three rows
+    decision = F.when(F.max(F.col("verdict") == "harmful").over(stage), "stop").when(F.min(F.col("verdict") == "safe").over(stage), "expand").otherwise("wait")
+    return out.select("stage", "metric", "n_control", "n_test", "control", "test", "diff", "ci_low", "ci_high", "margin", "verdict", decision.alias("decision"))

@@ -251,7 +251,21 @@ SELECT day, test_group, CAST(new_users AS BIGINT) AS new_users,
 FROM g WINDOW w AS (PARTITION BY test_group ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
 """
 
+EXPERIMENT_USER_REGISTER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ab_events),
+u AS (
+  SELECT user_id, min(test_group) AS arm, min(first_ts) AS start, CAST(count(DISTINCT test_group) AS INTEGER) AS arms,
+         CAST(count(DISTINCT first_ts) AS INTEGER) AS starts, CAST(count(*) AS BIGINT) AS events,
+         coalesce(sum(amount) FILTER (WHERE event_name IN ('first_deposit', 'second_deposit')), 0.0) AS deposit_amount
+  FROM d GROUP BY user_id
+)
+SELECT user_id, arms = 1 AND starts = 1 AS accepted, CASE WHEN arms = 1 AND starts = 1 THEN arm END AS test_group,
+       CASE WHEN arms = 1 AND starts = 1 THEN start END AS first_ts, arms, starts, events, deposit_amount
+FROM u
+"""
+
 SQL = {
+    "experiment_user_register": EXPERIMENT_USER_REGISTER_SQL,
     "user_metrics": USER_METRICS_SQL,
     "arm_balance": ARM_BALANCE_SQL,
     "arm_overlap": ARM_OVERLAP_SQL,

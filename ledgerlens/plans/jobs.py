@@ -682,9 +682,20 @@ def proportion_diff_ci(spark, base):
 def experiment_scorecard(spark, base):
     """Audit the arms, reduce to one row per user, keep full seven-day windows, test."""
     ev = _ab(spark, base)
-    X.audit_arms(ev)
-    users = X.check_one_row_per_user(materialize(X.user_metrics(ev)))
-    return X.experiment_scorecard(X.seven_day_users(ev, users))
+    return X.experiment_scorecard(X.seven_day_users(ev, X.audited_users(ev)))
+
+
+def staged_rollout_review(spark, base):
+    """The arms at every weekly stage, and whether to expand the rollout, wait or stop."""
+    return X.staged_rollout_review(_window_users(spark, base))
+
+
+def experiment_user_register(spark, base):
+    """The experiment's users, written as a table, with refused users beside it in a folder of their own."""
+    path = new_work_dir(spark, "experiment-users")
+    X.user_register(_ab(spark, base)).write.partitionBy("accepted").parquet(path)
+    log.info("the user table is in %s/accepted=true, refused users in %s/accepted=false", path, path)
+    return spark.read.parquet(path).select("user_id", F.col("accepted").cast("boolean").alias("accepted"), "test_group", "first_ts", "arms", "starts", "events", "deposit_amount")
 
 
 def arm_trend_daily(spark, base):

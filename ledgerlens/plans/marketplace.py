@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import month_start, safe_ratio, strip_edges
+from ledgerlens.functions.columns import moment, month_start, safe_ratio, strip_edges
 from ledgerlens.functions.stats import normal_p_value, t_p_value
+from ledgerlens.operators.relational import join_in_span
 from ledgerlens.plans.experiments import CONTROL, TEST, pooled_z, welch_columns
 
 # Attributes carried in the ``props`` text of the event log.
@@ -156,9 +157,8 @@ def bonus_test(users: DataFrame, orders: DataFrame, channel: str = "clipfeed", d
     arms = (users.where((F.col("channel") == channel) & F.col("bonus_group").isin("control", "bonus"))
             .select("user_id", F.when(F.col("bonus_group") == "bonus", TEST).otherwise(CONTROL).alias("test_group"),
                     start.alias("_from"), (start + F.expr(f"interval {days} days")).alias("_to"))
-            .where(F.col("_to") <= F.lit(last).cast("timestamp_ntz")))
-    bought = (valid_orders(orders).select("user_id", "ordered_at", "amount").join(arms, "user_id")
-              .where((F.col("ordered_at") >= F.col("_from")) & (F.col("ordered_at") < F.col("_to"))))
+            .where(F.col("_to") <= moment(last)))
+    bought = join_in_span(valid_orders(orders).select("user_id", "ordered_at", "amount"), "ordered_at", arms, "user_id", "_from", "_to")
     spent = bought.groupBy("user_id").agg(F.sum("amount").alias("_spent"))
     per_user = arms.join(spent, "user_id", "left").select("test_group", F.explode(F.create_map(
         F.lit("conversion"), F.col("_spent").isNotNull().cast("double"), F.lit("arpu"), F.coalesce("_spent", F.lit(0.0)),
