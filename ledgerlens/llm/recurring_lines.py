@@ -97,14 +97,16 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """The documents without lines whose template stands in a smaller doc_id.
 
     Takes doc_id, text and any other columns, which it returns, and adds
-    lines_before and lines_dropped.  A document can end up with an empty text.
-    Null texts and rows without a doc_id stay as they are.
+    lines_before and lines_dropped, in place of columns of these names.  A document can
+    end up with an empty text.  Null texts and rows without a doc_id stay as they are;
+    a row that occurs twice is treated alike both times.
     """
     found = recurring_lines(docs).select(F.col("doc_id").alias("_doc"), "recurring")
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("recurring", i)), "\n")
+    recurring, lines = found["recurring"], F.split(docs["text"], "\n")
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(recurring, i)), "\n")
     joined = docs.join(found, docs["doc_id"] == found["_doc"], "left")
     return joined.select(
-        *[F.when(F.col("recurring").isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns],
+        *[F.when(recurring.isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text" else docs[c]
+          for c in docs.columns if c not in ("lines_before", "lines_dropped")],
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("lines_before"),
-        F.coalesce(F.size("recurring"), F.lit(0)).cast("long").alias("lines_dropped"))
+        F.coalesce(F.size(recurring), F.lit(0)).cast("long").alias("lines_dropped"))

@@ -129,9 +129,17 @@ def find_secrets(docs: DataFrame, path: str | None = None, labelled: DataFrame |
 
 
 def redact_secrets(docs: DataFrame, path: str | None = None, mark: str = "[secret]") -> DataFrame:
-    """The documents, all columns kept, with ``mark`` in place of every secret."""
-    spans = (find_secrets(docs, path).where("is_secret").groupBy(F.col("doc_id").alias("_doc"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans")))
+    """The documents, all columns kept, with ``mark`` in place of every secret.
+
+    What is a secret depends on the text and its path alone, so the two, not the
+    doc_id, tell which findings belong to a row: repeated rows and rows without a doc_id are
+    covered like any other.  Null texts stay null.
+    """
+    # Neither part of the key holds the other's end: the digest has a fixed length.
+    key = F.concat(F.sha2("text", 256), F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit(""))
+    spans = (find_secrets(docs.select(key.alias("doc_id"), "text", *([path] if path else [])), path).where("is_secret")
+             .groupBy(F.col("doc_id").alias("key")).agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans")))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
 
     @F.pandas_udf("string")
     def cover(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -142,5 +150,4 @@ def redact_secrets(docs: DataFrame, path: str | None = None, mark: str = "[secre
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(spans, docs["doc_id"] == spans["_doc"], "left")
-    return joined.select(*[cover(docs["text"], F.col("_spans")).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    return rows.join(spans, "key", "left").select(*[cover("row.text", "spans").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -238,6 +238,27 @@ def test_secrets_are_covered_and_numbers_stay(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_repeated_and_unnumbered_rows_are_covered(spark):
+    # Made-up credentials in rows that occur twice or have no id, beside columns with clashing names.
+    secret = "password=a1f9c77b21d4e and then the rest of this text stays as it is"
+    rows = [(1, secret), (1, secret), (None, secret), (None, None), (2, "nothing 12345678901 here"), (3, "password=b7d2e9a04c5f1 too")]
+    docs = spark.createDataFrame([(*r, 1, "p", 5) for r in rows], "doc_id long, text string, _spans int, source string, key int")
+    covered = secrets.redact_secrets(docs, path="source")
+    assert covered.columns == docs.columns
+    expected = "password=[secret] and then the rest of this text stays as it is"
+    assert Counter((r["doc_id"], r["text"]) for r in covered.collect()) == Counter(
+        [(1, expected), (1, expected), (None, expected), (None, None), (2, rows[4][1]), (3, "password=[secret] too")])
+
+
+def test_recurring_lines_beside_clashing_columns(spark):
+    line = "the same long passage stands in all of these documents"
+    docs = spark.createDataFrame([(1, line, 7, 8), (2, line, 7, 8), (2, line, 7, 8), (None, line, 7, 8)], "doc_id long, text string, recurring int, lines_dropped int")
+    found = recurring_lines.drop_recurring_lines(docs)
+    assert Counter((r["doc_id"], r["text"], r["recurring"], r["lines_dropped"]) for r in found.collect()) == Counter(
+        [(1, line, 7, 0), (2, "", 7, 1), (2, "", 7, 1), (None, line, 7, 0)])
+    assert recurring_lines.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
 def test_named_secrets_and_url_passwords_are_candidates(spark):
     # Made-up credentials.
     lines = {"DB_PASSWORD=hunter2!": "hunter2!", "db_password: correct-horse": "correct-horse", 'client_secret = "Qwertyuiopas"': "Qwertyuiopas",
@@ -254,6 +275,19 @@ def test_classifiers_without_labels(spark, docs, empty):
     assert toxicity.toxicity_scores(empty, labels).count() == 0
 
 
+def test_pipeline_stages_take_odd_tables(spark):
+    folder = data_dir("sf0.001")
+    row = (1, "some plain words that stand here alone", "en", "web", 38)
+    schema = "doc_id long, text string, lang string, source string, n_chars int, recurring int, lines_dropped int, row int, score double"
+    odd = spark.createDataFrame([(*r, 1, 2, 3, 0.5) for r in (row, row, (None, *row[1:]), (2, None, None, None, None), (3, "", "en", "web", 0))], schema)
+    for docs in (odd, odd.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, docs, folder)
+            assert kept.columns == docs.columns and (kept.count() > 0) == (docs.count() > 0), name
+            docs = kept
+        assert (corpus_pipeline.pack(spark, docs, folder).count() > 0) == (docs.count() > 0)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
