@@ -21,9 +21,9 @@ from ledgerlens.session import stored
 from ledgerlens.sources.tables import table_path
 
 
-def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns, with n_chars set to the text's length now."""
-    return docs.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in columns])
+def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with n_chars set to the text's length now."""
+    return changed.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +34,10 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines of earlier ones; those of which nothing is left go."""
-    cleaned = drop_recurring_lines(docs)
-    return _measured(cleaned.where("lines_dropped = 0 or trim(text) != ''"), docs.columns)
+    # All columns travel in one, so none can clash with the counts.
+    cleaned = drop_recurring_lines(docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row")))
+    kept = cleaned.where("lines_dropped = 0 or trim(text) != ''").select("text", "row.*")
+    return _measured(kept, docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cover_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    return _measured(redact_secrets(docs, path="source" if "source" in docs.columns else None), docs.columns)
+    return _measured(redact_secrets(docs, path="source" if "source" in docs.columns else None), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
