@@ -301,11 +301,21 @@ def volatility_reasons(xyz: DataFrame, lifecycle: DataFrame, seasonality: DataFr
 # ---- product features ------------------------------------------------------------------------
 
 def item_features(sales: DataFrame, abc: DataFrame, xyz: DataFrame) -> DataFrame:
-    per = sales.groupBy("stock_code").agg(
-        F.sum(line_cents("quantity", "price")).alias("_rev"), F.sum("quantity").cast("long").alias("units"),
-        F.count_distinct("invoice").alias("orders"), F.count_distinct("customer_id").alias("known_customers"),
-        F.count_distinct(F.when(F.col("customer_id").isNull(), F.col("invoice"))).alias("anonymous_orders"),
-        F.count_distinct(F.when(F.col("quantity") > 0, F.col("month"))).alias("active_months"))
+    """Reach and value of every product, with its classes.
+
+    Lines are combined per product and order first, so orders are counted, not
+    compared; customers are the only distinct count left and have a pass of their own
+    over two columns.  No row is copied for a distinct count."""
+    orders = sales.groupBy("stock_code", "invoice").agg(
+        F.sum(line_cents("quantity", "price")).alias("_cents"), F.sum("quantity").alias("_units"),
+        F.max(F.col("customer_id").isNull()).alias("_anonymous"),
+        F.collect_set(F.when(F.col("quantity") > 0, F.col("month"))).alias("_months"))
+    per = orders.groupBy("stock_code").agg(
+        F.sum("_cents").alias("_rev"), F.sum("_units").cast("long").alias("units"), F.count("invoice").alias("orders"),
+        F.count_if(F.col("_anonymous") & F.col("invoice").isNotNull()).alias("anonymous_orders"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_months")))).alias("active_months"))  # the period's months at most
+    buyers = sales.groupBy("stock_code").agg(F.count_distinct("customer_id").alias("known_customers"))
+    per = per.join(buyers, "stock_code")
     return (per.join(abc.select("stock_code", "abc"), "stock_code", "left")
             .join(xyz.select("stock_code", "xyz"), "stock_code", "left")
             .select("stock_code", F.col("_rev").cast("double").alias("revenue"), "units",

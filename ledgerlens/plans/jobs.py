@@ -734,6 +734,14 @@ def first_purchase_bonus_test(spark, base):
     return K.bonus_test(_market_users(spark, base), _read(spark, base, "market_orders"))
 
 
+def marketplace_activity_segments(spark, base):
+    return K.activity_segments(_read(spark, base, "market_users"), _read(spark, base, "market_events"), _read(spark, base, "market_orders"))
+
+
+def marketplace_cohort_payback(spark, base):
+    return K.cohort_payback(_market_users(spark, base), _read(spark, base, "market_orders"), _read(spark, base, "market_costs"))
+
+
 # ---- onboarding funnels ------------------------------------------------------------------------
 
 def _app(spark, base):

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import moment, month_start, safe_ratio, strip_edges
+from ledgerlens.functions.columns import moment, money, month_start, safe_ratio, strip_edges
 from ledgerlens.functions.stats import normal_p_value, t_p_value
 from ledgerlens.operators.relational import join_in_span
 from ledgerlens.plans.experiments import CONTROL, TEST, pooled_z, welch_columns
@@ -178,3 +178,56 @@ def bonus_test(users: DataFrame, orders: DataFrame, channel: str = "clipfeed", d
         pooled_z(n_c, n_t, *pair("sum")).alias("_z"), welch["t"].alias("_t"), welch["df"].alias("_df"))
     p = F.when(F.col("metric") == "conversion", normal_p_value(F.col("_z"))).otherwise(t_p_value(F.col("_t"), F.col("_df")))
     return out.withColumn("p_value", p).orderBy("_i").drop("_i", "_z", "_t", "_df")
+
+
+# ---- activity and payback ------------------------------------------------------------------------
+
+#: Segments of users by the days on which they were active, and the fewest days of each.
+ACTIVITY_SEGMENTS = [("light", 0), ("medium", 2), ("regular", 5)]
+
+
+def activity_segments(users: DataFrame, events: DataFrame, orders: DataFrame, segments=ACTIVITY_SEGMENTS) -> DataFrame:
+    """Conversion and revenue by activity, and the buyers that a segment would gain
+    if it converted like the next one.  All segments are returned, empty ones too."""
+    active = events.select("user_id", F.to_date("event_ts").alias("day")).distinct().groupBy("user_id").agg(F.count("day").alias("days"))
+    bought = valid_orders(orders).groupBy("user_id").agg(F.count_distinct("order_id").alias("orders"), F.sum(money("amount")).alias("spent"))
+    number = sum((F.coalesce("days", F.lit(0)) >= least).cast("int") for _, least in segments)
+    per = (users.select("user_id").join(active, "user_id", "left").join(bought, "user_id", "left").groupBy(number.alias("segment_no"))
+           .agg(F.count(F.lit(1)).alias("users"), F.count("orders").alias("buyers"), F.count_if(F.col("orders") > 1).alias("repeat_buyers"),
+                F.sum("spent").cast("double").alias("revenue")))
+    fixed = users.sparkSession.createDataFrame([(i, name) for i, (name, _) in enumerate(segments, 1)], "segment_no int, segment string")
+    rows = fixed.join(per, "segment_no", "left").fillna(0, ["users", "buyers", "repeat_buyers", "revenue"])
+    whole = Window.partitionBy()  # one row per segment
+    rows = rows.withColumn("conversion", safe_ratio("buyers", "users"))
+    following = F.lead("conversion").over(whole.orderBy("segment_no"))
+    return rows.select("segment_no", "segment", "users", safe_ratio("users", F.sum("users").over(whole)).alias("user_share"), "buyers", "conversion",
+                       "repeat_buyers", "revenue", safe_ratio("revenue", "users").alias("revenue_per_user"),
+                       (F.col("users") * following - F.col("buyers")).alias("extra_buyers"))
+
+
+def cohort_payback(users: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """Cumulative revenue of every registration month and channel against its
+    marketing cost, month by month, and the month in which the cost is earned.
+
+    ``users`` come from :func:`dated_users`; orders from before a user's registration don't count."""
+    last = month_start(F.lit(str(orders.agg(F.max("ordered_at").cast("date")).first()[0])).try_cast("date"))
+    members = users.where(F.col("registered").isNotNull()).select("user_id", "registered", month_start("registered").alias("cohort"), "channel")
+    month = lambda day: F.months_between(month_start(day), F.col("cohort")).cast("int")
+    bought = (valid_orders(orders).join(members, "user_id").where(F.to_date("ordered_at") >= F.col("registered"))
+              .select("cohort", "channel", month(F.to_date("ordered_at")).alias("life_month"), money("amount").alias("revenue")))
+    sizes = members.groupBy("cohort", "channel").agg(F.count(F.lit(1)).alias("users")).where(F.col("cohort") <= last)
+    grid = sizes.select("cohort", "channel", F.explode(F.sequence(F.lit(0), month(last))).alias("life_month"), "users")
+    # Stacked, not joined, so that users without a channel meet their costs and orders too.
+    revenue = grid.unionByName(bought, allowMissingColumns=True).groupBy("cohort", "channel", "life_month").agg(
+        F.max("users").alias("users"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+    spend = costs.select(month_start("month").alias("cohort"), tidy_label("channel").alias("channel"), F.lit(0).alias("life_month"), money("cost").alias("cost"))
+    stacked = revenue.unionByName(spend, allowMissingColumns=True).groupBy("cohort", "channel", "life_month").agg(
+        F.max("users").alias("users"), F.max("revenue").alias("revenue"), F.sum("cost").alias("_cost"))
+    own = Window.partitionBy("cohort", "channel")  # one row per month of life
+    rows = (stacked.withColumn("cost", F.max("_cost").over(own)).where(F.col("users").isNotNull())
+            .withColumn("cum_revenue", F.sum("revenue").over(own.orderBy("life_month"))))
+    number = lambda c: F.col(c).cast("double")
+    return rows.select(
+        "cohort", "channel", "life_month", "users", number("revenue").alias("revenue"), number("cum_revenue").alias("cum_revenue"), number("cost").alias("cost"),
+        safe_ratio("cost", "users").alias("cac"), safe_ratio("cum_revenue", "users").alias("ltv"), safe_ratio(F.col("cum_revenue") - F.col("cost"), "cost").alias("roi"),
+        F.min(F.when(F.col("cum_revenue") >= F.col("cost"), F.col("life_month"))).over(own).alias("payback_month"))

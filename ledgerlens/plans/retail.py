@@ -19,6 +19,7 @@ from ledgerlens.functions.columns import (
 from ledgerlens.operators.matching import closed_purchases, match_cancellations
 from ledgerlens.operators.ordered import exact_quantiles, running_total
 from ledgerlens.operators.profile import copies, describe, null_profile
+from ledgerlens.operators.relational import merge_single_rows
 from ledgerlens.session import materialize
 
 LINE_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
@@ -253,26 +254,16 @@ def returns_summary(returns: DataFrame, sales: DataFrame) -> DataFrame:
 def sales_kpis(sales: DataFrame) -> DataFrame:
     """Headline figures of clean sales, with the exact median order value.
 
-    The one-row median is stacked under the sales rows so a single aggregation
-    produces the whole row."""
+    Lines are combined per order first.  Products and customers are counted in passes
+    of their own over one column each, so no row is copied for a distinct count."""
     cents = line_cents("quantity", "price")
-    orders = sales.groupBy("invoice").agg(F.sum(cents).cast("double").alias("order_value"))
-    median = exact_quantiles(orders, "order_value", [0.5])
-    lines = sales.select("stock_code", "invoice", "customer_id", "quantity", cents.alias("_cents"),
-                         F.lit(None).cast("double").alias("_median"))
-    both = lines.unionByName(median.select(
-        *[F.lit(None).cast(t).alias(c) for c, t in [("stock_code", "string"), ("invoice", "string"),
-                                                      ("customer_id", "bigint"), ("quantity", "bigint"),
-                                                      ("_cents", "decimal(20,2)")]],
-        F.col("q").alias("_median")))
-    head = both.agg(
-        F.count_distinct("stock_code").alias("products"),
-        F.count_distinct("invoice").alias("orders"),
-        F.count_distinct("customer_id").alias("known_customers"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.sum("_cents").alias("_rev"),
-        F.sum(F.when(F.col("customer_id").isNull() & F.col("invoice").isNotNull(), F.col("_cents"))).alias("_anon"),
-        F.max("_median").alias("median_order_value"))
+    orders = sales.groupBy("invoice").agg(F.sum(cents).alias("_cents"), F.sum("quantity").alias("_units"),
+                                          F.sum(F.when(F.col("customer_id").isNull(), cents)).alias("_anon"))
+    median = exact_quantiles(orders.select(F.col("_cents").cast("double").alias("order_value")), "order_value", [0.5])
+    head = merge_single_rows(
+        orders.agg(F.count("invoice").alias("orders"), F.sum("_units").cast("long").alias("units"), F.sum("_cents").alias("_rev"), F.sum("_anon").alias("_anon")),
+        sales.agg(F.count_distinct("stock_code").alias("products")), sales.agg(F.count_distinct("customer_id").alias("known_customers")),
+        median.select(F.col("q").alias("median_order_value")))
     return head.select(
         "products", "orders", "known_customers", "units", F.col("_rev").cast("double").alias("revenue"),
         F.try_divide(F.col("_rev").cast("double"), F.col("orders").cast("double")).alias("mean_order_value"),

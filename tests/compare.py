@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["auditions", "content", "app_events", "ab_events", "visits", "purchases", "ad_costs", "invoice_lines",
-          "events"]
+          "events", "market_users", "market_events", "market_orders", "market_costs"]
 
 
 def data_dir(scale: str) -> str:

@@ -87,3 +87,22 @@ def test_the_bonus_is_judged_over_whole_windows(spark):
                      "arppu": (1, 2, 10.0, 45.0, 35.0, 350.0), "aov": (1, 3, 10.0, 30.0, 20.0, 200.0)}
     empty = K.bonus_test(K.dated_users(users.limit(0)), orders.limit(0)).collect()
     assert [tuple(r) for r in empty] == [(m, 0, 0) + (None,) * 5 for m in K.BONUS_METRICS]
+
+
+def test_segments_are_complete_and_compared_with_the_next(spark):
+    users = spark.createDataFrame([(i, None, None, None, None, None) for i in range(5)], USERS)
+    seen = [(u, dt.datetime(2025, 8, 1 + d)) for u, days in ((1, 2), (2, 4), (3, 1), (9, 9)) for d in range(days)]
+    events = spark.createDataFrame(seen * 2, "user_id long, event_ts timestamp_ntz")
+    at = dt.datetime(2025, 8, 1)
+    orders = spark.createDataFrame([(1, 1, at, 5.0), (1, 1, at, 5.0), (2, 1, at, 2.5), (3, 2, at, None), (4, 9, at, 9.0)], ORDERS)
+    found = [tuple(r) for r in K.activity_segments(users, events, orders).orderBy("segment_no").collect()]
+    assert found == [(1, "light", 3, 0.6, 0, 0.0, 0, 0.0, 0.0, 1.5), (2, "medium", 2, 0.4, 1, 0.5, 1, 7.5, 3.75, None),
+                     (3, "regular", 0, 0.0, 0, None, 0, 0.0, None, None)]
+
+
+def test_payback_month_is_the_first_that_earns_the_cost(spark):
+    users = K.dated_users(spark.createDataFrame([(1, "2025-01-20", "email", None, None, None), (2, "2025-01-05", None, None, None, None)], USERS))
+    orders = spark.createDataFrame([(1, 1, dt.datetime(2025, 1, 19), 99.0), (2, 1, dt.datetime(2025, 1, 20), 1.0), (3, 1, dt.datetime(2025, 3, 1), 4.0)], ORDERS)
+    costs = spark.createDataFrame([(H1, " Email", 5.0), (H2, "email", 1.0)], "month date, channel string, cost double")
+    found = {(r["channel"], r["life_month"]): (r["cum_revenue"], r["roi"], r["payback_month"]) for r in K.cohort_payback(users, orders, costs).collect()}
+    assert found == {("email", 0): (1.0, -0.8, 2), ("email", 1): (1.0, -0.8, 2), ("email", 2): (5.0, 0.0, 2), **{(None, m): (0.0, None, None) for m in range(3)}}
