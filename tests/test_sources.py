@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ledgerlens.plans import assortment as A
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import landing
