@@ -10,7 +10,8 @@ estimate.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.carried_texts import compressed, restored
 from ledgerlens.llm.near_duplicates import PEER_BLOCK, _block_links, shingle_set, verified_links
+from ledgerlens.llm.near_duplicates import _STEP as STEP
+from ledgerlens.llm.near_duplicates import _mix as mixed
 from ledgerlens.llm.near_duplicates import _WordHashes as WordHashes
 from ledgerlens.session import stored
 
@@ -30,8 +33,12 @@ _SEED = np.random.default_rng(20_011)
 _FACTOR = (_SEED.integers(0, 1 << 31, PERMUTATIONS, np.uint32) * 2 + 1)[:, None]
 _SHIFT = _SEED.integers(0, 1 << 32, PERMUTATIONS, np.uint32)[:, None]
 _CHUNK = 4096
+#: Texts whose word shingles are worked out together.
+TOGETHER = 64
 #: Slots in which word shingles are counted; a full byte stands for any larger number.
 SLOTS = 64
+#: Size of the largest bitmap of document ids that is broadcast: 32 MB.
+MOST_BITS = 1 << 28
 _COUNTS = np.dtype([("n", "<i8"), ("slots", "u1", SLOTS)])
 
 
@@ -94,6 +101,17 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
+def kept_shingles(text: str) -> int:
+    """How many shingles at the start of a text are also those of its edited text."""
+    return max(0, len(text) - len(text) // 2 - SHINGLE + 1)
+
+
+def later_shingles(text: str, first: int) -> np.ndarray:
+    """Hashes of the shingles of a text from a given one on."""
+    rest = text[first:]
+    return shingle_hashes(rest) if len(rest) >= SHINGLE or not first else np.empty(0, np.uint32)
+
+
 def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of its edited text, which ends like the
     next document begins.
@@ -109,14 +127,16 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
             out = []
             for at, ahead, doc_id, text in batch.itertuples(index=False, name=None):
                 text = restored(text)
-                own = _last_bytes(minima(shingle_hashes(text)))
+                hashes, kept = shingle_hashes(text), kept_shingles(text)
+                start = minima(hashes[:kept])
+                own = _last_bytes(np.minimum(start, minima(hashes[kept:])))
                 if before and before[0] == at:
-                    _, last_id, last_text, last = before
+                    _, last_id, last_text, last, last_start = before
                     changed = edited(last_text, text)
-                    other = _last_bytes(minima(shingle_hashes(changed)))
+                    other = _last_bytes(np.minimum(last_start, minima(later_shingles(changed, kept_shingles(last_text)))))
                     out.append((last_id, len(last_text), hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(),
                                 last.tobytes().hex(), other.tobytes().hex(), likeness(last, other), likeness(last, own)))
-                before = None if ahead else (at, doc_id, text, own)
+                before = None if ahead else (at, doc_id, text, own, start)
             yield pd.DataFrame(out, columns=columns, dtype=object)
 
     return in_order(docs).select("range", "ahead", "doc_id", "text").mapInPandas(
@@ -124,6 +144,20 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
              "near_edited double, near_next double")
 
 
+def shingle_sets(texts: Iterable[str | None], words: int, hashes: WordHashes) -> list[np.ndarray]:
+    """Sorted hashes of the distinct word shingles of every text, worked out for all texts together."""
+    cut = [(text or "").encode("utf-8", "surrogatepass").lower().split() for text in texts]
+    lengths = np.array([len(tokens) for tokens in cut])
+    word = np.fromiter(map(hashes.__getitem__, chain.from_iterable(cut)), np.uint64, int(lengths.sum()))
+    rolled = word.copy()
+    for i in range(1, words):
+        rolled[:len(word) - i] = mixed(rolled[:len(word) - i] + STEP) ^ word[i:]
+    rolled = mixed(rolled + np.uint64(words))
+    # Shingles that run into the next text are left out; a text with fewer words is one shingle.
+    return [np.unique(rolled[end - n:end - words + 1]) if n >= words else shingle_set(text, words, hashes)
+            for text, n, end in zip(texts, lengths, np.cumsum(lengths))]
+
+
 def word_counts(docs: DataFrame, words: int) -> DataFrame:
     """Of every text with words: doc_id, set_hash of its word shingles, and
     ``counts``, their number and how many fall into each of ``SLOTS`` slots."""
@@ -131,8 +165,8 @@ def word_counts(docs: DataFrame, words: int) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                s = shingle_set(text, words, hashes)
+            parts = (batch.iloc[at:at + TOGETHER] for at in range(0, len(batch), TOGETHER))
+            for doc_id, s in chain.from_iterable(zip(p["doc_id"], shingle_sets(p["text"], words, hashes)) for p in parts):
                 if len(s):
                     slots = np.minimum(np.bincount((s % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS), 255)
                     out.append((doc_id, xxhash.xxh3_128_digest(s.tobytes()), np.array((len(s), slots), _COUNTS).tobytes()))
@@ -141,6 +175,20 @@ def word_counts(docs: DataFrame, words: int) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(run, "doc_id long, set_hash binary, counts binary")
 
 
+def only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out most documents whose doc_id isn't among the members, so that their texts need not be shuffled.
+
+    A bitmap of hashed ids decides.  It has eight bits for each member, but no more than
+    ``MOST_BITS``; beyond that more documents pass that a later join has to leave out.
+    """
+    size = max(1 << 15, min(MOST_BITS, 8 * members.count()))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(size)) + 1
+    part, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmap = members.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(bitmap), (F.col("part") == part) & (F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1), "left_semi")
+
+
 def may_match(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets with these counts can be ``percent`` alike: they share no more than the smaller count of each slot."""
     slots = [np.where(x["slots"] == 255, np.iinfo(np.int32).max, x["slots"].astype(np.int64)) for x in (a, b)]
@@ -242,13 +290,14 @@ def similar_documents(prints: DataFrame, docs: DataFrame, words: int = 5, percen
     own, other = (counts.select(F.col("doc_id").alias(c), F.col("counts").alias(f"{c}_counts")) for c in "ab")
     pairs = stored(grouped.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).join(own, "a").join(other, "b")
                    .where(possible("a_counts", "b_counts")).select("a", "b"), "possible-pairs")
-    links = stored(verified_links(pairs, docs, words, percent), "print-links")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    links = stored(verified_links(pairs, only_members(docs, paired), words, percent), "print-links")
 
     # All other members of a hub have larger ids than the hub itself.
     best = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("best"))
     members = grouped.join(best, "doc_id", "left").select("hub", "doc_id", (F.col("best").isNull() | (F.col("best") > F.col("hub"))).alias("seeks"))
     peers = stored(peers_by_counts(members, counts, percent), "print-peers")
-    more = stored(peer_matches(peers, docs, words, percent), "peer-links")
+    more = stored(peer_matches(peers, only_members(docs, peers), words, percent), "peer-links")
     found = links.unionByName(more).groupBy(F.col("a").alias("class_id")).agg(F.min("b").alias("similar_to"))
 
     copies = (known.join(classes.where("n > 1").select("fingerprint", "set_hash", "class_id"), ["fingerprint", "set_hash"])

@@ -138,6 +138,22 @@ def test_fingerprints_follow_the_next_document(docs, texts, empty):
     assert fingerprints.fingerprint_neighbours(empty).count() == 0
 
 
+def test_word_shingles_of_many_texts_equal_those_of_each(texts):
+    hashes = near_duplicates._WordHashes()
+    for words in (1, 2, 5):
+        for text, found in zip(texts, fingerprints.shingle_sets(texts, words, hashes)):
+            assert np.array_equal(found, near_duplicates.shingle_set(text, words, hashes))
+    assert fingerprints.shingle_sets([None, ""], 5, hashes)[0].size == 0
+
+
+def test_members_pass_the_bitmap(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"))
+    members = docs.where("doc_id % 40 = 7")
+    passed = {r[0] for r in fingerprints.only_members(docs, members).collect()}
+    assert passed >= set(range(7, 20_000, 40)) and len(passed) < 5_000
+    assert fingerprints.only_members(docs, members.limit(0)).count() == 0
+
+
 def test_bands_find_pairs_at_the_threshold():
     equal = np.random.default_rng(1).random((20_000, fingerprints.PERMUTATIONS // fingerprints.BAND, fingerprints.BAND)) < 0.8
     assert equal.all(axis=2).any(axis=1).mean() > 0.9995
