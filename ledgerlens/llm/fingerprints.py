@@ -213,8 +213,11 @@ def _peers_in_blocks(members: DataFrame, contents: DataFrame, compare: Callable,
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    rows = (placed.where("seeks").select("hub", own("seeking").alias("i"), every("all").alias("j"), F.lit(0).alias("side"), "doc_id")
-            .unionByName(placed.select("hub", every("seeking").alias("i"), own("all").alias("j"), F.lit(1).alias("side"), "doc_id"))
+    # A document goes to each pair of blocks once, also where it both seeks and is found.
+    sought = placed.select("hub", every("seeking").alias("i"), own("all").alias("j"), "doc_id", "seeks", own("seeking").alias("own"))
+    asking = placed.where("seeks").select("hub", own("seeking").alias("i"), every("all").alias("j"), "doc_id", own("all").alias("own"))
+    rows = (sought.select("hub", "i", "j", "doc_id", (F.col("seeks") & (F.col("i") == F.col("own"))).alias("asks"), F.lit(True).alias("offered"))
+            .unionByName(asking.where("j != own").select("hub", "i", "j", "doc_id", F.lit(True).alias("asks"), F.lit(False).alias("offered")))
             .join(contents, "doc_id"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,17 +225,19 @@ def _peers_in_blocks(members: DataFrame, contents: DataFrame, compare: Callable,
         key, sides = None, ([], [])
         for batch in batches:
             found = []
-            for *now, side, doc_id, content in batch.itertuples(index=False, name=None):
+            for *now, asks, offered, doc_id, content in batch.itertuples(index=False, name=None):
                 if now != key:
                     found += compare(key[0], *sides) if all(sides) else []
                     key, sides = now, ([], [])
-                sides[side].append((doc_id, content))
+                for side, member in zip(sides, (asks, offered)):
+                    if member:
+                        side.append((doc_id, content))
             yield pd.DataFrame(found, columns=columns)
         if all(sides):
             yield pd.DataFrame(compare(key[0], *sides), columns=columns)
 
-    return (rows.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "side", "doc_id")
-            .select("hub", "i", "j", "side", "doc_id", "content").mapInPandas(run, schema))
+    return (rows.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "doc_id")
+            .select("hub", "i", "j", "asks", "offered", "doc_id", "content").mapInPandas(run, schema))
 
 
 def peers_by_counts(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
@@ -255,8 +260,8 @@ def peer_matches(members: DataFrame, docs: DataFrame, words: int, percent: int)
     """For each seeking member the smallest similar one (a, b) of every block of its hub."""
     def compare(_: int, seeking: list[tuple], others: list[tuple]) -> list[tuple]:
         hashes = WordHashes()
-        left, right = ([(doc_id, side, shingle_set(restored(text), words, hashes)) for doc_id, text in rows]
-                       for side, rows in enumerate((seeking, others)))
+        sets = {doc_id: shingle_set(restored(text), words, hashes) for doc_id, text in dict(chain(seeking, others)).items()}
+        left, right = ([(doc_id, side, sets[doc_id]) for doc_id, _ in rows] for side, rows in enumerate((seeking, others)))
         return [(a, b) for a, b in _block_links(left, right, percent) if b < a]
 
     return _peers_in_blocks(members, compressed(docs).withColumnRenamed("text", "content"), compare, "a long, b long")
