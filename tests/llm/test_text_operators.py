@@ -223,13 +223,20 @@ def test_search_equals_brute_force(docs, texts, empty, shard_docs, monkeypatch):
     idf = lambda w: math.log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5))
     found = keyword_search.search(docs, docs.where("doc_id % 20 = 0"), k=5).toPandas()
     for query in range(0, len(texts), 20):
-        scores = [sum(idf(w) * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in counts[query] if df[w] > 1) for c in counts]
+        scores = [sum(idf(w) * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in counts[query]) for c in counts]
         expected = sorted((s for s in scores if s), reverse=True)[:5]
         assert np.allclose(found[found["query_id"] == query].sort_values("rank")["score"], expected)
     assert max(len(c) for c in counts[::20]) > 32
     assert keyword_search.search(empty, empty).count() == 0
 
 
+def test_search_counts_words_that_one_document_holds(spark):
+    docs = spark.createDataFrame([(1, "amber lantern"), (2, "amber kettle"), (3, "quartz")], "doc_id long, text string")
+    asked = spark.createDataFrame([(7, "lantern"), (8, "quartz amber"), (9, "unheard")], "doc_id long, text string")
+    found = keyword_search.search(docs, asked).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["doc_id"]) for r in found] == [(7, 1), (8, 3), (8, 1), (8, 2)]
+
+
 def test_disguised_words_are_restored():
     plain = " ".join(["idiot", "moron", "pathetic", "hello there"] * 9)
     points = toxicity._CLASS[np.array(list(map(ord, f" {plain} ")))].tolist()
