@@ -13,13 +13,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_weekend, parse_iso_date
 from ledgerlens.operators.profile import null_profile
 from ledgerlens.operators.relational import calendar, global_rank, keep_one_per_key, top_k
-from ledgerlens.session import materialize
+from ledgerlens.session import stored
 from ledgerlens.sources.landing import with_business_date
 from ledgerlens.sources.publication import Entry, Publication
 from ledgerlens.sources.tables import AUDITIONS
@@ -60,14 +60,31 @@ def prepare_events(landed: DataFrame, content: DataFrame) -> DataFrame:
 
     Repeated event ids keep the copy with the latest ``loaded_at``, then the one with
     most minutes (then the largest other values), collapsed map-side before the shuffle."""
+    one = keep_one_per_key(_known_plays(landed, content), [DATE, "audition_id"], prefer=["loaded_at", "minutes"])
+    return one.select(*PREPARED_COLUMNS)
+
+
+def _known_plays(landed: DataFrame, content: DataFrame) -> DataFrame:
+    """Prepared columns and ``loaded_at`` of every copy of an event."""
     ev = (landed
           .withColumn("minutes", (F.col("hours_sessions_long") * 60).try_cast("int"))
           .withColumn("is_weekend", is_weekend(DATE))
           .where(F.col("adult_content_flg").isNotNull()))
     dim = content.select("main_content_id", "main_content_type", "main_content_name")
-    joined = ev.join(dim, "main_content_id", "inner")
-    one = keep_one_per_key(joined.select(*PREPARED_COLUMNS, "loaded_at"), [DATE, "audition_id"], prefer=["loaded_at", "minutes"])
-    return one.select(*PREPARED_COLUMNS)
+    return ev.join(dim, "main_content_id", "inner").select(*PREPARED_COLUMNS, "loaded_at")
+
+
+def event_states(landed: DataFrame, content: DataFrame, early: Column) -> DataFrame:
+    """Events as prepared from the ``early`` rows and from all rows, in one pass.
+
+    One row per event: its date, ``first`` (null if no early row has it) and
+    ``revised``, set only where all rows give other values than ``first``."""
+    order = ["loaded_at", "minutes", *(c for c in PREPARED_COLUMNS if c not in (DATE, "audition_id", "minutes"))]
+    early, row = F.coalesce(early, F.lit(False)), F.struct(*order)
+    # A row counts for one of the two, so the shuffle carries it once.
+    both = _known_plays(landed, content).groupBy(DATE, "audition_id").agg(F.max(F.when(early, row)).alias("first"), F.max(F.when(~early, row)).alias("late"))
+    first, final = (c.dropFields("loaded_at") for c in (F.col("first"), F.greatest("first", "late")))
+    return both.select(DATE, first.alias("first"), F.when(~final.eqNullSafe(first), final).alias("revised"))
 
 
 def build_mart(events: DataFrame, name: str) -> DataFrame:
@@ -135,8 +152,19 @@ def publish_events(events: DataFrame, target: Publication, days: list[dt.date],
     all its marts switch together; one that fails keeps its earlier publication or,
     with ``withdraw``, loses it.  Returns one row per mart and date: row_count,
     passed, published."""
-    spark, version = events.sparkSession, version or uuid.uuid4().hex
-    staged = {name: target.write(mart, name, version) for name, mart in build_marts(events).items()}
+    version = version or uuid.uuid4().hex
+    return publish_staged(stage_marts(events, target, version), target, days, sources, version, withdraw)
+
+
+def stage_marts(events: DataFrame, target: Publication, version: str) -> dict[str, DataFrame]:
+    """Write the marts of some events as a version that is not shown yet."""
+    return {name: target.write(mart, name, version) for name, mart in build_marts(events).items()}
+
+
+def publish_staged(staged: dict[str, DataFrame], target: Publication, days: list[dt.date], sources: dict[dt.date, str],
+                   version: str, withdraw: bool = False) -> DataFrame:
+    """Gate and publish the given dates of staged marts, as :func:`publish_events` does."""
+    spark = next(iter(staged.values())).sparkSession
     report = quality_report(staged, spark.createDataFrame([(d,) for d in days], f"{DATE} date")).collect()
     failing = {r[DATE] for r in report if not r["passed"]}
     target.show(spark, [Entry(r["mart"], r[DATE], version, r["row_count"], sources.get(r[DATE])) if r[DATE] not in failing
@@ -161,13 +189,13 @@ def publish_range(landed: DataFrame, content: DataFrame, target: Publication, st
     due = sorted(set(days) - set(current))
     if not due:
         return kept
-    events = materialize(prepare_events(scoped.where(F.col(DATE).isin(due)), content))  # all three marts read it
+    events = stored(prepare_events(scoped.where(F.col(DATE).isin(due)), content), "events")  # all three marts read it
     return publish_events(events, target, due, sources).unionByName(kept)
 
 
 def store_marts(landed: DataFrame, content: DataFrame, target: Publication) -> None:
     """Show the marts of all landed dates without gating them."""
-    events, version, entries = materialize(prepare_events(landed, content)), uuid.uuid4().hex, []
+    events, version, entries = stored(prepare_events(landed, content), "events"), uuid.uuid4().hex, []
     for name, mart in build_marts(events).items():
         per_date = target.write(mart, name, version).groupBy(DATE).count().collect()  # one row per calendar date
         entries += [Entry(name, r[DATE], version, r["count"]) for r in per_date]
@@ -195,11 +223,11 @@ def published_figures(spark: SparkSession, target: Publication) -> DataFrame:
     return out
 
 
-def restated_dates(first: DataFrame, final: DataFrame) -> DataFrame:
-    """Dates on which any row of any mart differs between two states of the events."""
+def restated_dates(first: dict[str, DataFrame], final: dict[str, DataFrame]) -> DataFrame:
+    """Dates on which any row of any mart differs between two states of the marts."""
     out = None
     for name in MART_NAMES:
-        both = build_mart(first, name).withColumn("_side", F.lit(1)).unionByName(build_mart(final, name).withColumn("_side", F.lit(-1)))
+        both = first[name].withColumn("_side", F.lit(1)).unionByName(final[name].withColumn("_side", F.lit(-1)))
         columns = [c for c in both.columns if c != "_side"]
         changed = both.groupBy(*columns).agg(F.sum("_side").alias("_side")).where("_side != 0").select(DATE)
         out = changed if out is None else out.unionByName(changed)
@@ -210,25 +238,33 @@ def restate_figures(landed: DataFrame, content: DataFrame, target: Publication)
     """Publish every date from the rows that came within a day after it, then anew
     the dates whose marts late rows have changed.
 
-    Returns one row per landed date: sessions and minutes of both states, and
-    whether the date was restated."""
+    The marts of each state are built once: those that were staged are compared, and
+    of the later ones only the dates that differ are shown.  Returns one row per landed
+    date: sessions and minutes of both states, and whether the date was restated."""
     spark = landed.sparkSession
-    early = landed.where(F.col("loaded_at") < F.date_add(F.col(DATE), 2).cast("timestamp_ntz"))
-    first, final = materialize(prepare_events(early, content)), materialize(prepare_events(landed, content))
+    timely = F.col("loaded_at") < F.date_add(F.col(DATE), 2).cast("timestamp_ntz")
+    states = stored(event_states(landed, content, timely), "event-states")
     all_sources = input_digests(landed, content)
-    publish_events(first, target, sorted(all_sources), input_digests(early, content))
-    restated = restated_dates(first, final)
-    changed = sorted(r[DATE] for r in restated.collect())  # calendar dates
+    versions = uuid.uuid4().hex, uuid.uuid4().hex
+    first = stage_marts(states.where("first is not null").select(DATE, "first.*"), target, versions[0])
+    publish_staged(first, target, sorted(all_sources), input_digests(landed.where(timely), content), versions[0])
+
+    final = F.coalesce("revised", "first")
+    revised = [r[DATE] for r in states.where("revised is not null").select(DATE).distinct().collect()]  # calendar dates
+    changed = []
+    if revised:
+        again = stage_marts(states.where(F.col(DATE).isin(revised)).select(DATE, final.alias("e")).select(DATE, "e.*"), target, versions[1])
+        before = {name: mart.where(F.col(DATE).isin(revised)) for name, mart in first.items()}
+        changed = sorted(r[DATE] for r in restated_dates(before, again).collect())
     if changed:
-        publish_events(final.where(F.col(DATE).isin(changed)), target, changed, all_sources)
-
-    def totals(events: DataFrame, state: str) -> DataFrame:
-        return events.groupBy(DATE).agg(F.count(F.lit(1)).alias(f"{state}_sessions"), F.sum("minutes").cast("long").alias(f"{state}_minutes"))
+        publish_staged({name: mart.where(F.col(DATE).isin(changed)) for name, mart in again.items()}, target, changed, all_sources, versions[1])
 
+    totals = states.groupBy(DATE).agg(
+        F.count("first").alias("first_sessions"), F.count(F.lit(1)).alias("final_sessions"),
+        F.sum("first.minutes").cast("long").alias("first_minutes"), F.sum(final["minutes"]).cast("long").alias("final_minutes"))
     figures = ["first_sessions", "final_sessions", "first_minutes", "final_minutes"]
     days = spark.createDataFrame([(d, d in set(changed)) for d in all_sources], f"{DATE} date, restated boolean")
-    return (days.join(totals(first, "first"), DATE, "left").join(totals(final, "final"), DATE, "left")
-            .fillna(0, figures).select(DATE, *figures, "restated"))
+    return days.join(totals, DATE, "left").fillna(0, figures).select(DATE, *figures, "restated")
 
 
 def partition_status(landed: DataFrame, target: Publication, start: dt.date, end: dt.date) -> DataFrame:

@@ -147,6 +147,15 @@ def test_restated_dates_are_those_that_late_rows_change(spark):
     assert _shown(spark, target) == {dt.date(2025, 4, 7): (1, 15), TUESDAY: (2, 30), WEDNESDAY: (1, 15)}
 
 
+def test_marts_of_each_state_are_built_once(spark, monkeypatch):
+    built, build = [], L.build_mart
+    monkeypatch.setattr(L, "build_mart", lambda events, name: built.append(name) or build(events, name))
+    late = _play(2, "2025-04-08")
+    plays = [_play(1, "2025-04-08"), (*late[:12], late[12] + dt.timedelta(days=4), late[13])]
+    rows = L.restate_figures(spark.createDataFrame(plays, LANDED), _titles(spark), Publication(new_work_dir(spark, "marts-test"))).collect()
+    assert [r["restated"] for r in rows] == [True] and sorted(built) == sorted(2 * L.MART_NAMES)
+
+
 def test_partition_filter_reaches_the_scan(spark):
     path = new_work_dir(spark, "landed-test")
     raw = spark.createDataFrame(
