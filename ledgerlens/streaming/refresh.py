@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.plans import listening as L
-from ledgerlens.session import materialize
+from ledgerlens.session import stored
 from ledgerlens.sources.publication import Publication, file_system
 from ledgerlens.sources.tables import AUDITIONS
 
@@ -55,8 +55,21 @@ class RefreshPaths:
         return f"{self.root}/_checkpoint"
 
 
+def batch_sizes(known: int, new: int, least: int) -> list[int]:
+    """How many of the new files each batch takes: ``least``, or half as many as came before if that is more.
+
+    Late rows make a batch rebuild dates that earlier ones have built.  With batches
+    that grow with the log, a long backlog needs few of them, and all rebuilds together
+    stay in proportion to its rows."""
+    sizes = []
+    while new:
+        sizes.append(min(new, max(least, known // 2)))
+        known, new = known + sizes[-1], new - sizes[-1]
+    return sizes
+
+
 def list_arrivals(spark: SparkSession, source_dir: str, paths: RefreshPaths, files_per_batch: int, schema: T.StructType) -> None:
-    """Put files that are not listed yet on the list, by their earliest ``loaded_at``.
+    """Put files that are not listed yet on the list, by their earliest ``loaded_at``, at least ``files_per_batch`` together.
 
     The list is a folder with one small text file per batch, which names the
     batch's log files.  Its modification times, which the stream goes by, are set
@@ -64,18 +77,22 @@ def list_arrivals(spark: SparkSession, source_dir: str, paths: RefreshPaths, fil
     files, folder = file_system(spark, paths.arrivals)
     found = (spark.read.schema(schema).parquet(source_dir).groupBy(F.col("_metadata.file_path").alias("value"))
              .agg(F.min("loaded_at").alias("first")))
+    known = 0
     if files.exists(folder):
-        found = found.join(spark.read.text(paths.arrivals), "value", "left_anti")
+        earlier = spark.read.text(paths.arrivals)
+        known, found = earlier.count(), found.join(earlier, "value", "left_anti")
     new = [r["value"] for r in found.orderBy("first", "value").collect()]  # names of files, not rows
     listed = [f.getModificationTime() for f in files.listStatus(folder)] if files.exists(folder) else []
     clock = max([spark.sparkContext._jvm.java.lang.System.currentTimeMillis(), *(t + 1 for t in listed)])
-    for i in range(0, len(new), files_per_batch):
+    at = 0
+    for i, size in enumerate(batch_sizes(known, len(new), files_per_batch)):
         # Written under a name that the stream skips, and renamed when it is whole.
         name = f"{clock + i:015d}.txt"
         path = lambda n: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{paths.arrivals}/{n}")
         out = files.create(path(f"_{name}"), True)
-        out.write(bytearray("\n".join(new[i:i + files_per_batch]).encode()))
+        out.write(bytearray("\n".join(new[at:at + size]).encode()))
         out.close()
+        at += size
         files.setTimes(path(f"_{name}"), clock + i, -1)
         files.rename(path(f"_{name}"), path(name))
 
@@ -100,7 +117,7 @@ def process_batch(raw: DataFrame, batch_id: int, content: DataFrame, paths: Refr
     if dates:
         rows = read_landed(raw.sparkSession, paths, dates)
         # The version is the batch's own, so a replay writes it again and changes nothing else.
-        L.publish_events(materialize(L.prepare_events(rows, content)), target, dates, L.input_digests(rows, content), f"batch-{batch_id}", withdraw=True)
+        L.publish_events(stored(L.prepare_events(rows, content), "events"), target, dates, L.input_digests(rows, content), f"batch-{batch_id}", withdraw=True)
 
 
 def refresh_on_arrival(spark: SparkSession, source_dir: str, content: DataFrame, paths: RefreshPaths,
