@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -230,6 +231,17 @@ def test_search_equals_brute_force(docs, texts, empty, shard_docs, monkeypatch):
     assert keyword_search.search(empty, empty).count() == 0
 
 
+def test_index_needs_little_memory_beside_its_lists():
+    rng = np.random.default_rng(4)
+    term, doc = rng.permuted(np.tile(np.arange(800), (4_096, 1)), axis=1)[:, :200].ravel(), np.repeat(np.arange(4_096), 200)
+    weight = np.ones(len(term))
+    tracemalloc.start()
+    index = keyword_search.ShardIndex(term, doc, weight, 800, 4_096)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert index.lengths.sum() == len(term) and peak < 48 * len(term)
+
+
 def test_search_counts_words_that_one_document_holds(spark):
     docs = spark.createDataFrame([(1, "amber lantern"), (2, "amber kettle"), (3, "quartz")], "doc_id long, text string")
     asked = spark.createDataFrame([(7, "lantern"), (8, "quartz amber"), (9, "unheard")], "doc_id long, text string")
